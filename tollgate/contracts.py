@@ -78,7 +78,7 @@ class TableSpec:
 
     def row_checks(self) -> list[C.Check]:
         """Row-level checks of the suite (no row-count or day flags)."""
-        return [c for c in self.static_checks if c.row_violation() is not None]
+        return [c for c in self.static_checks if c.is_row_level]
 
 
 def _cols(*specs: tuple) -> tuple[ColumnSpec, ...]:

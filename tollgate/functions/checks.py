@@ -20,6 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+ROW_LEVEL_KINDS = ("not_null", "non_negative", "range", "accepted_values")
+
+
 @dataclass(frozen=True)
 class Check:
     """One named rule. ``kind`` selects the aggregate; ``column`` and ``params`` feed it."""
@@ -29,6 +32,11 @@ class Check:
     column: str | None = None
     params: tuple = field(default_factory=tuple)
 
+    @property
+    def is_row_level(self) -> bool:
+        """Whether the check judges rows one by one (not a row-count or day flag)."""
+        return self.kind in ROW_LEVEL_KINDS
+
     def row_violation(self) -> Column | None:
         """Boolean per-row predicate for row-level kinds, ``None`` for table-level flags.
 
