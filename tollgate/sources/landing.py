@@ -54,7 +54,7 @@ def attempt_succeeded() -> Column:
     return F.coalesce((F.col("http_status") == 200) & F.expr("try_parse_json(body)").isNotNull(), F.lit(False))
 
 
-def _resolved_requests(calls: DataFrame) -> DataFrame:
+def resolved_requests(calls: DataFrame) -> DataFrame:
     """One row per request, with the outcome columns plus the winning ``call_id``."""
     meta = calls.select(
         "call_id",
@@ -103,7 +103,7 @@ def _resolved_requests(calls: DataFrame) -> DataFrame:
 
 def request_outcomes(calls: DataFrame) -> DataFrame:
     """Resolve each request and its retries to one outcome row."""
-    return _resolved_requests(calls).select(*OUTCOME_COLUMNS)
+    return resolved_requests(calls).select(*OUTCOME_COLUMNS)
 
 
 def _scope(calls: DataFrame, endpoint: str | None, first=None, last=None) -> DataFrame:
@@ -222,7 +222,7 @@ def as_extract(elements: DataFrame) -> DataFrame:
 def extract_elements_by_date(calls: DataFrame, endpoint: str, first, last) -> DataFrame:
     """VARIANT elements of the pages chosen for ``endpoint`` over run dates [first, last]."""
     scoped = _scope(calls, endpoint, first, last)
-    return page_elements(scoped, chosen_requests(_resolved_requests(scoped)))
+    return page_elements(scoped, chosen_requests(resolved_requests(scoped)))
 
 
 def extract_by_date(calls: DataFrame, endpoint: str, first, last) -> DataFrame:
@@ -236,7 +236,7 @@ def extract_by_date(calls: DataFrame, endpoint: str, first, last) -> DataFrame:
 def extract_snapshot_elements(calls: DataFrame, endpoint: str, as_of) -> DataFrame:
     """VARIANT elements of the latest complete snapshot of a master endpoint as of ``as_of``."""
     scoped = _scope(calls, endpoint, last=as_of)
-    return page_elements(scoped, snapshot_requests(_resolved_requests(scoped), endpoint, as_of))
+    return page_elements(scoped, snapshot_requests(resolved_requests(scoped), endpoint, as_of))
 
 
 def extract_snapshot(calls: DataFrame, endpoint: str, as_of) -> DataFrame:
@@ -250,7 +250,7 @@ def unnest_results(calls: DataFrame) -> DataFrame:
     ``error`` is 'bad_envelope' for an unusable body (one row, NULL position and
     record), 'not_object' for an element that is not a JSON object, else NULL.
     """
-    ok = _resolved_requests(calls).where(F.col("outcome") == "ok")
+    ok = resolved_requests(calls).where(F.col("outcome") == "ok")
     elems = page_elements(calls, ok)
     record = F.to_json("value")
     return elems.select(
