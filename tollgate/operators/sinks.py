@@ -181,29 +181,52 @@ class TableStore:
         if parts:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
-    def replace_partition(self, batch: DataFrame, name: str, column: str, value) -> WriteResult:
+    def replace_partition(
+        self, batch: DataFrame, name: str, column: str, value, clear_when_empty: bool = False
+    ) -> WriteResult:
         """Atomically replace the rows of one partition ``column = value`` with ``batch``.
 
-        The rows are written to a new folder, then that partition of the table is
-        pointed at it. Other partitions, the NULL partition included, never change.
-        An empty batch changes nothing.
+        See :meth:`replace_partitions`.
+        """
+        counts = self.replace_partitions(batch, name, column, [value], clear_when_empty)
+        n = counts.get(value, 0)
+        return WriteResult(name, "REPLACE_PARTITION", n, False, n == 0)
+
+    def replace_partitions(
+        self, batch: DataFrame, name: str, column: str, values, clear_when_empty: bool = False
+    ) -> dict:
+        """Replace the partitions ``column IN values`` with the matching rows of ``batch``.
+
+        The rows are written once, into a new folder partitioned by ``column``; then
+        each listed partition of the table is pointed at its new sub-folder, a
+        metadata-only switch. Other partitions, the NULL partition included, never
+        change. A listed value without rows keeps its old rows, unless
+        ``clear_when_empty`` drops that partition (its rows were superseded by
+        nothing). ``batch`` should be cheap to re-read (checkpointed): it is counted
+        per value before it is written. Returns the rows written per value.
         """
+        values = list(dict.fromkeys(values))
+        rows = batch.where(F.col(column).isin(*values))
+        counts = {r[column]: int(r["n"]) for r in rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()}
         if not self.exists(name):
-            return self.write(batch, name, "APPEND", [column])
+            if counts:
+                self.write(rows, name, "APPEND", [column])
+            return counts
         self._check_schema(batch, name)
-        path = self._fresh_path(name)
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        batch.where(F.col(column) == F.lit(value)).drop(column).observe(
-            obs, F.count(F.lit(1)).alias("n")
-        ).write.mode("errorifexists").parquet(path)
-        n = int(obs.get["n"])
-        if n == 0:
-            return WriteResult(name, "REPLACE_PARTITION", 0, False, True)
-        spec = f"PARTITION (`{column}` = '{_quote(str(value))}')"
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{_quote(path)}'")
+        if counts:
+            path = self._fresh_path(name)
+            rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
+        for v in values:
+            spec = f"PARTITION (`{column}` = '{_quote(str(v))}')"
+            if counts.get(v, 0) > 0:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec}")
+                self.spark.sql(
+                    f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{_quote(f'{path}/{column}={v}')}'"
+                )
+            elif clear_when_empty:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {spec}")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        return WriteResult(name, "REPLACE_PARTITION", n, False, False)
+        return counts
 
     def seed(self, name: str, rows: DataFrame, spec: TableSpec | None = None) -> WriteResult:
         """Create table ``name`` holding ``rows`` as its starting state (declared layout)."""
