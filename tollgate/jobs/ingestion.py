@@ -263,3 +263,28 @@ GROUP BY order_date, status
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run caller-supplied SQL over the stored tables (bound by name) and return its rows."""
     return spark.sql(ORDERS_PER_STATUS_SQL, service_orders=stored(spark, data_dir, "service_orders"))
+
+
+def source_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every landed (endpoint, date, page) request again through the REST source.
+
+    The transport replays the landed responses attempt by attempt, with no pauses,
+    so the fetch runs on executors exactly as it would against the live API.
+    """
+    from tollgate.sources.rest import read_rest
+
+    path = f"{data_dir.rstrip('/')}/api_calls.parquet"
+    keys = landed_calls(spark, data_dir).select("endpoint", "logical_date", "page").distinct().collect()
+    requests = [
+        {"endpoint": r["endpoint"], "date": r["logical_date"].isoformat(), "page": r["page"]}
+        for r in sorted(keys, key=lambda r: (r["endpoint"], r["logical_date"], r["page"]))
+    ]
+    return read_rest(
+        spark,
+        requests,
+        transport="tollgate.sources.rest:replay_landed",
+        replay_path=path,
+        delay=0,
+        retry_delay=0,
+        max_retries=3,
+    )

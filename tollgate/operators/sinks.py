@@ -121,6 +121,9 @@ class TableStore:
         if exists:
             self._check_schema(batch, name)
         if mode == "EMPTY" and exists and not self.spark.table(self.qualified(name)).isEmpty():
+            if batch.isEmpty():
+                # Nothing to load is never an error, whatever the mode.
+                return WriteResult(name, mode, 0, False, True)
             raise WriteRefused(f"{self.database}.{name} already holds rows; mode EMPTY writes nothing")
         if mode == "TRUNCATE" and exists:
             return self._replace(batch, name, parts)
