@@ -192,7 +192,7 @@ class TableStore:
         See :meth:`replace_partitions`.
         """
         counts = self.replace_partitions(batch, name, column, [value], clear_when_empty)
-        n = counts.get(value, 0)
+        n = counts.get(str(value), 0)
         return WriteResult(name, "REPLACE_PARTITION", n, False, n == 0)
 
     def replace_partitions(
@@ -206,11 +206,14 @@ class TableStore:
         change. A listed value without rows keeps its old rows, unless
         ``clear_when_empty`` drops that partition (its rows were superseded by
         nothing). ``batch`` should be cheap to re-read (checkpointed): it is counted
-        per value before it is written. Returns the rows written per value.
+        per value before it is written. Returns the rows written per value's text.
         """
         values = list(dict.fromkeys(values))
         rows = batch.where(F.col(column).isin(*values))
-        counts = {r[column]: int(r["n"]) for r in rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()}
+        # Keyed by the value's text, so a date and its ISO string name the same partition.
+        counts = {
+            str(r[column]): int(r["n"]) for r in rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()
+        }
         if not self.exists(name):
             if counts:
                 self.write(rows, name, "APPEND", [column])
@@ -221,7 +224,7 @@ class TableStore:
             rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
         for v in values:
             spec = f"PARTITION (`{column}` = '{_quote(str(v))}')"
-            if counts.get(v, 0) > 0:
+            if counts.get(str(v), 0) > 0:
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec}")
                 self.spark.sql(
                     f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{_quote(f'{path}/{column}={v}')}'"

@@ -68,12 +68,22 @@ def resolved_requests(calls: DataFrame) -> DataFrame:
         attempt_succeeded().alias("ok"),
     )
     # One shuffle on request_id serves the de-duplication, the window and the aggregate:
-    # each of them only needs all attempts of a request in one partition.
-    meta = meta.repartition("request_id").dropDuplicates(["request_id", "call_id"])
+    # each of them only needs all attempts of a request in one partition. A call landed
+    # more than once counts once; its number of copies is kept for the body read.
+    meta = (
+        meta.repartition("request_id")
+        .groupBy("request_id", "call_id")
+        .agg(
+            *[F.any_value(c).alias(c) for c in ("endpoint", "logical_date", "page", "attempt", "requested_at",
+                                                  "http_status")],
+            F.bool_or("ok").alias("ok"),
+            F.count(F.lit(1)).alias("_copies"),
+        )
+    )
     counted = meta.withColumn(
         "_n", F.row_number().over(Window.partitionBy("request_id").orderBy("attempt", "call_id"))
     ).where(F.col("_n") <= MAX_ATTEMPTS)
-    success = F.min(F.when(F.col("ok"), F.struct("attempt", "call_id", "http_status")))
+    success = F.min(F.when(F.col("ok"), F.struct("attempt", "call_id", "http_status", "_copies")))
     last = F.max(F.struct("_n", "http_status"))
     agg = counted.groupBy("request_id").agg(
         F.any_value("endpoint").alias("endpoint"),
@@ -98,6 +108,7 @@ def resolved_requests(calls: DataFrame) -> DataFrame:
         .alias("decided_status"),
         "first_requested_at",
         F.col("_success.call_id").alias("success_call_id"),
+        F.col("_success._copies").alias("success_copies"),
     )
 
 
@@ -175,10 +186,15 @@ def page_elements(calls: DataFrame, requests: DataFrame) -> DataFrame:
             "logical_date",
             "page",
             "first_requested_at",
+            F.col("success_copies").alias("_copies"),
         ).where(F.col("call_id").isNotNull())
     )
     keys = broadcast_if_small(keys)
-    bodies = calls.select("call_id", "body").join(keys, "call_id")
+    joined = calls.select("call_id", "body").join(keys, "call_id")
+    # Calls landed more than once (rare) are reduced to one copy; only their bodies move.
+    bodies = joined.where(F.col("_copies") == 1).unionByName(
+        joined.where(F.col("_copies") > 1).dropDuplicates(["call_id"])
+    ).drop("_copies")
     v = F.expr("try_parse_json(body)")
     parsed = bodies.select("*", v.alias("_v")).drop("body")
     shape = F.expr("schema_of_variant(_v)")
