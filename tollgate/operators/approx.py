@@ -59,7 +59,7 @@ def approx_distinct_vehicles_per_dealer(orders: DataFrame) -> DataFrame:
 
 def approx_cost_quantiles(orders: DataFrame) -> DataFrame:
     """Per service type: count of non-null costs and approximate p50, p90, p99."""
-    o = dedupe_table(orders, K.SERVICE_ORDERS)
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["service_type", "total_cost"])
     q = F.percentile_approx("total_cost", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = o.groupBy("service_type").agg(F.count("total_cost").alias("n"), q.alias("_q"))
     return agg.select(

@@ -36,9 +36,18 @@ def latest_versions(df: DataFrame, key: str) -> DataFrame:
     return _latest_by(df, key, [F.col("ingested_at")], cols)
 
 
-def dedupe_table(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Latest version of each business key of a transaction table, declared columns."""
-    return latest_versions(df.select(*spec.column_names), spec.key)
+def dedupe_table(df: DataFrame, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of each business key of a transaction table.
+
+    ``columns`` names the columns the caller needs (the key and ``ingested_at`` are
+    always kept); the scan then reads only those. Rows tying on ``ingested_at`` are
+    told apart by the kept columns only, a choice the table leaves open anyway.
+    """
+    if columns is None:
+        cols = spec.column_names
+    else:
+        cols = [c for c in spec.column_names if c in set(columns) | {spec.key, "ingested_at"}]
+    return latest_versions(df.select(*cols), spec.key)
 
 
 def merge_landed(stored: DataFrame, landed: DataFrame, spec: TableSpec, run_at: dt.datetime) -> DataFrame:

@@ -28,7 +28,7 @@ def _sum_or_zero(c: str):
 
 def dealer_daily_service_summary(orders: DataFrame) -> DataFrame:
     """Per (dealer_id, order_date): orders, completed, warranty and completed revenue."""
-    o = dedupe_table(orders, K.SERVICE_ORDERS)
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["dealer_id", "order_date", "status", "is_warranty", "total_cost"])
     done = F.col("status") == COMPLETED
     return o.groupBy("dealer_id", "order_date").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -40,7 +40,7 @@ def dealer_daily_service_summary(orders: DataFrame) -> DataFrame:
 
 def parts_consumption(items: DataFrame) -> DataFrame:
     """Monthly quantity, lines and revenue per part number, labour lines left out."""
-    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS).where(
+    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["part_number", "order_date", "quantity", "total_price"]).where(
         F.col("part_number").isNotNull() & (F.col("part_number") != K.LABOUR_PART_NUMBER)
     )
     month = F.trunc("order_date", "month").alias("month")
@@ -53,7 +53,7 @@ def parts_consumption(items: DataFrame) -> DataFrame:
 
 def technician_utilization(orders: DataFrame) -> DataFrame:
     """Estimated against actual hours of each technician's completed orders."""
-    o = dedupe_table(orders, K.SERVICE_ORDERS).where(
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["status", "technician_id", "estimated_hours", "actual_hours"]).where(
         (F.col("status") == COMPLETED)
         & F.col("technician_id").isNotNull()
         & F.col("estimated_hours").isNotNull()
@@ -71,7 +71,8 @@ def technician_utilization(orders: DataFrame) -> DataFrame:
 
 def warranty_claim_summary(claims: DataFrame) -> DataFrame:
     """Claim counts, approval rate and amounts per (brand, model, component)."""
-    c = dedupe_table(claims, K.WARRANTY_CLAIMS)
+    c = dedupe_table(claims, K.WARRANTY_CLAIMS, ["brand", "model", "component", "claim_status", "claim_amount",
+                                                 "approved_amount"])
     approved = F.col("claim_status").isin("Approved", "Paid")
     rejected = F.col("claim_status") == "Rejected"
     agg = c.groupBy("brand", "model", "component").agg(
@@ -91,7 +92,8 @@ def warranty_claim_summary(claims: DataFrame) -> DataFrame:
 
 def sales_summary(sales: DataFrame) -> DataFrame:
     """Monthly units, revenue and discount share per region and payment type."""
-    s = dedupe_table(sales, K.SALES_ORDERS)
+    s = dedupe_table(sales, K.SALES_ORDERS, ["dealer_region", "sale_date", "sale_type", "final_price", "discount",
+                                             "otr_price"])
     both = F.col("discount").isNotNull() & F.col("otr_price").isNotNull()
     agg = s.groupBy("dealer_region", F.trunc("sale_date", "month").alias("month"), "sale_type").agg(
         F.count(F.lit(1)).alias("units"),
@@ -111,7 +113,7 @@ def warranty_eligibility(claims: DataFrame, vehicles: DataFrame, term_years: int
     Eligible when the claim date is on or before the purchase date plus the term
     (same month and day; 29 February rolls to 28 February).
     """
-    c = dedupe_table(claims, K.WARRANTY_CLAIMS)
+    c = dedupe_table(claims, K.WARRANTY_CLAIMS, ["vehicle_id", "purchase_date", "claim_date"])
     v = vehicles.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
         F.max("purchase_date").alias("vehicle_purchase_date"), F.count(F.lit(1)).alias("_n")
     )
@@ -132,7 +134,7 @@ def warranty_eligibility(claims: DataFrame, vehicles: DataFrame, term_years: int
 
 def vehicle_service_history(orders: DataFrame) -> DataFrame:
     """Visits, first and last visit, completed spend and highest odometer per vehicle."""
-    o = dedupe_table(orders, K.SERVICE_ORDERS)
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["vehicle_id", "status", "order_date", "total_cost", "mileage_in"])
     visit = F.coalesce(F.col("status") != CANCELLED, F.lit(True))
     return o.groupBy("vehicle_id").agg(
         F.count_if(visit).alias("visits"),
@@ -150,7 +152,7 @@ COMEBACK_DAYS = 30
 def repeat_repairs(orders: DataFrame, within_days: int = COMEBACK_DAYS) -> DataFrame:
     """Repairs followed by another repair of the same component on the same vehicle
     at most ``within_days`` later."""
-    o = dedupe_table(orders, K.SERVICE_ORDERS).where(
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["service_type", "status", "component", "order_date", "vehicle_id"]).where(
         (F.col("service_type") == "Repair")
         & F.coalesce(F.col("status") != CANCELLED, F.lit(True))
         & F.col("component").isNotNull()
@@ -166,7 +168,7 @@ def repeat_repairs(orders: DataFrame, within_days: int = COMEBACK_DAYS) -> DataF
 
 def odometer_rollbacks(orders: DataFrame) -> DataFrame:
     """Visits whose odometer reading is below the vehicle's previous visit."""
-    o = dedupe_table(orders, K.SERVICE_ORDERS).where(
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["vehicle_id", "order_date", "mileage_in"]).where(
         F.col("mileage_in").isNotNull() & F.col("order_date").isNotNull()
     ).select("vehicle_id", "order_date", "order_id", "mileage_in")
     nb = with_neighbour(o, ["vehicle_id"], "order_date", "order_id", ["mileage_in"], "previous")
@@ -182,13 +184,13 @@ def top_parts_per_dealer(items: DataFrame, orders: DataFrame, top: int = 5) -> D
     Quantities are summed per (order, part) before the join and per (dealer, part)
     after it, so the ranking window sees one row per part of a dealer.
     """
-    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS).where(
+    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["order_id", "part_number", "quantity"]).where(
         F.col("part_number").isNotNull()
         & (F.col("part_number") != K.LABOUR_PART_NUMBER)
         & F.col("quantity").isNotNull()
     )
     per_order = i.groupBy("order_id", "part_number").agg(F.sum("quantity").alias("q"))
-    o = dedupe_table(orders, K.SERVICE_ORDERS).select("order_id", "dealer_id")
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["dealer_id"]).select("order_id", "dealer_id")
     per_dealer = per_order.join(o, "order_id").groupBy("dealer_id", "part_number").agg(
         F.sum("q").cast("bigint").alias("quantity")
     )
@@ -200,7 +202,9 @@ def top_parts_per_dealer(items: DataFrame, orders: DataFrame, top: int = 5) -> D
 
 def leasing_company_share(sales: DataFrame) -> DataFrame:
     """Share of leasing sales per company within each dealer region."""
-    s = dedupe_table(sales, K.SALES_ORDERS).where(F.col("sale_type") == "Leasing")
+    s = dedupe_table(sales, K.SALES_ORDERS, ["sale_type", "dealer_region", "leasing_company"]).where(
+        F.col("sale_type") == "Leasing"
+    )
     per = s.groupBy("dealer_region", "leasing_company").agg(F.count(F.lit(1)).alias("sales"))
     region_total = F.sum("sales").over(Window.partitionBy("dealer_region"))
     return per.withColumn("share", F.col("sales") / region_total)
@@ -208,7 +212,7 @@ def leasing_company_share(sales: DataFrame) -> DataFrame:
 
 def open_orders_aging(orders: DataFrame, as_of: dt.date) -> DataFrame:
     """Open or in-progress orders dated on or before ``as_of``, with their age in days."""
-    o = dedupe_table(orders, K.SERVICE_ORDERS).where(
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["dealer_id", "status", "order_date"]).where(
         F.col("status").isin("Open", "In Progress") & (F.col("order_date") <= F.lit(as_of))
     )
     return o.select(
@@ -223,9 +227,11 @@ def sale_to_service_retention(sales: DataFrame, orders: DataFrame) -> DataFrame:
     Service orders are reduced to the latest visit per vehicle and per (vehicle,
     dealer) before joining, so no vehicle's history is joined row by row.
     """
-    s = dedupe_table(sales, K.SALES_ORDERS).where(F.col("sale_date").isNotNull())
+    s = dedupe_table(sales, K.SALES_ORDERS, ["dealer_id", "vehicle_id", "sale_date"]).where(
+        F.col("sale_date").isNotNull()
+    )
     sold = s.groupBy("dealer_id", "vehicle_id").agg(F.min("sale_date").alias("first_sale"))
-    o = dedupe_table(orders, K.SERVICE_ORDERS).where(
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["vehicle_id", "dealer_id", "status", "order_date"]).where(
         F.coalesce(F.col("status") != CANCELLED, F.lit(True)) & F.col("order_date").isNotNull()
     )
     last_any = o.groupBy("vehicle_id").agg(F.max("order_date").alias("last_any"))
@@ -249,10 +255,11 @@ def warranty_orders_without_claim(orders: DataFrame, claims: DataFrame, window_d
     distinct (vehicle, day) rows, bounded per vehicle by the calendar; orders are
     never paired with claims one by one.
     """
-    o = dedupe_table(orders, K.SERVICE_ORDERS).where(
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["is_warranty", "status", "order_date", "vehicle_id", "dealer_id",
+                                               "total_cost"]).where(
         F.coalesce(F.col("is_warranty"), F.lit(False)) & (F.col("status") == COMPLETED) & F.col("order_date").isNotNull()
     )
-    c = dedupe_table(claims, K.WARRANTY_CLAIMS).where(
+    c = dedupe_table(claims, K.WARRANTY_CLAIMS, ["claim_date", "vehicle_id"]).where(
         F.col("claim_date").isNotNull() & F.col("vehicle_id").isNotNull()
     )
     claim_days = c.select("vehicle_id", F.col("claim_date").alias("day"), F.lit(True).alias("_claim")).distinct()
@@ -303,14 +310,14 @@ RECONCILE_TOLERANCE = 1.0
 
 def order_item_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order's parts and labour totals against the sums of its item lines."""
-    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS)
+    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["order_id", "part_number", "total_price"])
     labour = F.coalesce(F.col("part_number") == K.LABOUR_PART_NUMBER, F.lit(False))
     per_order = i.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.when(~labour, F.col("total_price"))), F.lit(0.0)).alias("items_parts"),
         F.coalesce(F.sum(F.when(labour, F.col("total_price"))), F.lit(0.0)).alias("items_labor"),
     )
-    o = dedupe_table(orders, K.SERVICE_ORDERS).select(
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["total_parts_cost", "total_labor_cost"]).select(
         "order_id", F.col("total_parts_cost").alias("order_parts"), F.col("total_labor_cost").alias("order_labor"),
         F.lit(True).alias("_has_order"),
     )

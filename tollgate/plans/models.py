@@ -64,7 +64,10 @@ APPROVAL_NUMERIC = ["log_amount", "model_year", "age_days", "desc_chars", "engin
 
 
 def approval_features(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
-    c = dedupe_table(claims, K.WARRANTY_CLAIMS)
+    c = dedupe_table(claims, K.WARRANTY_CLAIMS, [
+        "vehicle_id", "claim_type", "component", "brand", "model", "dealer_id", "claim_amount", "model_year",
+        "claim_date", "purchase_date", "defect_description", "claim_status",
+    ])
     v = vehicles.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
         F.max(F.struct("fuel_type", "transmission", "engine_cc", "purchase_date")).alias("v")
     )
@@ -115,7 +118,10 @@ def warranty_approval(claims: DataFrame, vehicles: DataFrame, seed: int = 7) ->
 
 
 def hours_features(orders: DataFrame) -> DataFrame:
-    o = dedupe_table(orders, K.SERVICE_ORDERS)
+    o = dedupe_table(orders, K.SERVICE_ORDERS, [
+        "status", "actual_hours", "service_type", "component", "technician_level", "brand", "estimated_hours",
+        "model_year", "mileage_in", "total_parts_cost", "is_warranty",
+    ])
     return o.select(
         "order_id",
         "status",
@@ -188,14 +194,16 @@ def cost_anomaly_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
     absolute deviation, both from quantile sketches); billing checks add reasons:
     a negative total, totals that do not add up, and item lines that disagree.
     """
-    o = dedupe_table(orders, K.SERVICE_ORDERS)
+    o = dedupe_table(orders, K.SERVICE_ORDERS, [
+        "dealer_id", "service_type", "brand", "model", "total_cost", "total_parts_cost", "total_labor_cost",
+    ])
     peers = ["service_type", "brand", "model"]
     med = o.groupBy(*peers).agg(
         F.percentile_approx("total_cost", 0.5, 10_000).alias("peer_median"), F.count("total_cost").alias("peers")
     )
     dev = o.join(med, peers, "left").withColumn("_dev", F.abs(F.col("total_cost") - F.col("peer_median")))
     mad = dev.groupBy(*peers).agg(F.percentile_approx("_dev", 0.5, 10_000).alias("peer_mad"))
-    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS).groupBy("order_id").agg(F.sum("total_price").alias("items_total"))
+    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["total_price"]).groupBy("order_id").agg(F.sum("total_price").alias("items_total"))
     j = dev.join(mad, peers, "left").join(i, "order_id", "left")
     scale = F.greatest(F.col("peer_mad") * 1.4826, F.lit(1.0))
     z = F.when(F.col("peers") >= MIN_PEERS, (F.col("total_cost") - F.col("peer_median")) / scale)
@@ -227,11 +235,11 @@ FORECAST_WEEKS = 4
 def weekly_part_demand(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Quantity per (dealer_id, part_number, week_start) with every week of the series'
     span present (missing weeks are 0). Labour lines are excluded."""
-    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS).where(
+    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["order_id", "part_number", "order_date", "quantity"]).where(
         F.col("part_number").isNotNull() & (F.col("part_number") != K.LABOUR_PART_NUMBER)
         & F.col("order_date").isNotNull()
     )
-    o = dedupe_table(orders, K.SERVICE_ORDERS).select("order_id", "dealer_id")
+    o = dedupe_table(orders, K.SERVICE_ORDERS, ["dealer_id"]).select("order_id", "dealer_id")
     week = F.date_trunc("week", F.col("order_date")).cast("date")
     q = i.join(o, "order_id").groupBy("dealer_id", "part_number", week.alias("week_start")).agg(
         F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("quantity")
@@ -300,7 +308,9 @@ def defect_topics(claims: DataFrame, k: int = TOPICS, seed: int = 7) -> tuple[Da
     Indonesian function words removed. Returns (per-claim topic and weight, per-topic
     top terms).
     """
-    c = dedupe_table(claims, K.WARRANTY_CLAIMS).where(F.col("defect_description").isNotNull())
+    c = dedupe_table(claims, K.WARRANTY_CLAIMS, ["defect_description"]).where(
+        F.col("defect_description").isNotNull()
+    )
     text = c.select("claim_id", F.lower(F.trim("defect_description")).alias("text"))
     tok = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", minTokenLength=3)
     stops = StopWordsRemover.loadDefaultStopWords("english") + INDONESIAN_STOP_WORDS
