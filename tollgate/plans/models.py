@@ -203,7 +203,7 @@ def cost_anomaly_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     dev = o.join(med, peers, "left").withColumn("_dev", F.abs(F.col("total_cost") - F.col("peer_median")))
     mad = dev.groupBy(*peers).agg(F.percentile_approx("_dev", 0.5, 10_000).alias("peer_mad"))
-    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["total_price"]).groupBy("order_id").agg(F.sum("total_price").alias("items_total"))
+    i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["order_id", "total_price"]).groupBy("order_id").agg(F.sum("total_price").alias("items_total"))
     j = dev.join(mad, peers, "left").join(i, "order_id", "left")
     scale = F.greatest(F.col("peer_mad") * 1.4826, F.lit(1.0))
     z = F.when(F.col("peers") >= MIN_PEERS, (F.col("total_cost") - F.col("peer_median")) / scale)

@@ -202,22 +202,29 @@ def page_elements(calls: DataFrame, requests: DataFrame) -> DataFrame:
     results_shape = F.expr("schema_of_variant(variant_get(_v, '$.results'))")
     bad = (~shape.startswith("OBJECT")) | (results.isNotNull() & ~results_shape.startswith("ARRAY"))
     arr = F.expr("try_variant_get(_v, '$.results', 'array<variant>')")
+    # The envelope is judged once per body, before the explode: evaluated after it, the
+    # shape of the whole body would be recomputed for every record it holds.
+    judged = parsed.select(
+        "endpoint", "logical_date", "page", "request_id", "first_requested_at",
+        bad.alias("bad_envelope"),
+        F.when(~bad, arr).alias("_arr"),
+    )
     null_elem = F.array(
         F.struct(F.lit(None).cast("int").alias("position"), F.lit(None).cast("variant").alias("value"))
     )
-    elements = F.when(bad, null_elem).otherwise(
+    elements = F.when(F.col("bad_envelope"), null_elem).otherwise(
         F.transform(
-            F.coalesce(arr, F.array().cast("array<variant>")),
+            F.coalesce(F.col("_arr"), F.array().cast("array<variant>")),
             lambda x, i: F.struct(i.cast("int").alias("position"), x.alias("value")),
         )
     )
-    return parsed.select(
+    return judged.select(
         "endpoint",
         "logical_date",
         "page",
         "request_id",
         "first_requested_at",
-        bad.alias("bad_envelope"),
+        "bad_envelope",
         F.inline(elements),
     )
 
@@ -267,13 +274,12 @@ def unnest_results(calls: DataFrame) -> DataFrame:
     record), 'not_object' for an element that is not a JSON object, else NULL.
     """
     ok = resolved_requests(calls).where(F.col("outcome") == "ok")
-    elems = page_elements(calls, ok)
-    record = F.to_json("value")
+    elems = page_elements(calls, ok).select("request_id", "position", "bad_envelope", F.to_json("value").alias("record"))
     return elems.select(
         "request_id",
         "position",
-        record.alias("record"),
+        "record",
         F.when(F.col("bad_envelope"), F.lit("bad_envelope"))
-        .when(~record.startswith("{"), F.lit("not_object"))
+        .when(~F.col("record").startswith("{"), F.lit("not_object"))
         .alias("error"),
     )
