@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.contracts import TableSpec
+from tollgate.functions import without_nulls
 from tollgate.functions.json_fields import typed_field
 
 ERRORS = "errors"
+# Separator used to prefix a list of keys in one string operation (a control character
+# that JSON keys of these tables never hold).
+_SEP = "\u0001"
 # Lineage columns carried from the landing extract, when present.
 LINEAGE = ("endpoint", "logical_date", "page", "request_id", "first_requested_at", "position", "bad_envelope")
 
@@ -59,11 +63,15 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
         if c.required:
             problems.append(F.when(~f.present, F.lit(f"missing_required:{c.name}")))
     known = F.array(*[F.lit(n) for n in spec.column_names])
-    undeclared = F.transform(
-        F.array_except(F.coalesce(F.map_keys(as_map), F.array().cast("array<string>")), known),
-        lambda k: F.concat(F.lit("undeclared:"), k),
-    )
-    field_errors = F.array_sort(F.concat(F.filter(F.array(*problems), lambda e: e.isNotNull()), undeclared))
+    extra_keys = F.array_except(F.coalesce(F.map_keys(as_map), F.array().cast("array<string>")), known)
+    # Lambda functions (filter, transform, array_sort, array_compact) have no generated
+    # code and would push the whole projection out of whole-stage codegen, so lists are
+    # built with array_except, array_join/split and sort_array instead.
+    undeclared = F.when(
+        F.size(extra_keys) > 0,
+        F.split(F.concat(F.lit("undeclared:"), F.array_join(extra_keys, _SEP + "undeclared:")), _SEP),
+    ).otherwise(F.array().cast("array<string>"))
+    field_errors = F.sort_array(F.concat(without_nulls(F.array(*problems)), undeclared))
     errors = (
         F.when(F.col("bad_envelope"), F.array(F.lit("bad_envelope")))
         .when(as_map.isNull(), F.array(F.lit("not_object")))

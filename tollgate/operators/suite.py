@@ -109,14 +109,14 @@ def verdicts(report: DataFrame, expected_tables: Sequence[str]) -> DataFrame:
     expected = spark.createDataFrame([(t,) for t in dict.fromkeys(expected_tables)], "table_name string")
     per_table = report.groupBy("table_name").agg(
         F.bool_and("passed").alias("_all"),
-        F.array_sort(F.collect_list(F.when(~F.col("passed"), F.struct("position", "check_name")))).alias("_f"),
+        F.sort_array(F.collect_list(F.when(~F.col("passed"), F.struct("position", "check_name")))).alias("_f"),
     )
     joined = expected.join(per_table, "table_name", "left")
     return joined.select(
         "table_name",
         F.coalesce(F.col("_all"), F.lit(False)).alias("passed"),
         F.when(F.col("_all").isNull(), F.array(F.lit("table_missing")))
-        .otherwise(F.transform("_f", lambda s: s["check_name"]))
+        .otherwise(F.col("_f.check_name"))
         .alias("failed_checks"),
     )
 

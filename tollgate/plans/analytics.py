@@ -294,8 +294,8 @@ def dealer_attribute_conflicts(orders: DataFrame, sales: DataFrame) -> DataFrame
     )
     cities = both.select("dealer_id", F.col("dealer_city").alias("v")).where(F.col("v").isNotNull()).distinct()
     regions = both.select("dealer_id", F.col("dealer_region").alias("v")).where(F.col("v").isNotNull()).distinct()
-    c = cities.groupBy("dealer_id").agg(F.array_sort(F.collect_list("v")).alias("cities"))
-    r = regions.groupBy("dealer_id").agg(F.array_sort(F.collect_list("v")).alias("regions"))
+    c = cities.groupBy("dealer_id").agg(F.sort_array(F.collect_list("v")).alias("cities"))
+    r = regions.groupBy("dealer_id").agg(F.sort_array(F.collect_list("v")).alias("regions"))
     j = c.join(r, "dealer_id", "full")
     cities_col = F.coalesce(F.col("cities"), F.array().cast("array<string>"))
     regions_col = F.coalesce(F.col("regions"), F.array().cast("array<string>"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate import contracts as K
+from tollgate.functions import without_nulls
 from tollgate.operators import records as R
 from tollgate.operators.versions import dedupe_table
 from tollgate.sources import landing as L
@@ -22,7 +23,7 @@ from tollgate.operators.timeliness import utc_date
 def changed_columns(columns: list[str], left: str = "o", right: str = "n") -> Column:
     """Names of ``columns`` whose values differ null-safely between two struct columns."""
     flags = [F.when(~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")), F.lit(c)) for c in columns]
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return without_nulls(F.array(*flags))
 
 
 def _one_row_per_key(df: DataFrame, key: str, columns: list[str], alias: str) -> DataFrame:

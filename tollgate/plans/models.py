@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate import contracts as K
+from tollgate.functions import without_nulls
 from tollgate.operators.versions import dedupe_table
 
 # Share of labelled rows held out for evaluation, selected by key hash.
@@ -207,7 +208,7 @@ def cost_anomaly_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
     j = dev.join(mad, peers, "left").join(i, "order_id", "left")
     scale = F.greatest(F.col("peer_mad") * 1.4826, F.lit(1.0))
     z = F.when(F.col("peers") >= MIN_PEERS, (F.col("total_cost") - F.col("peer_median")) / scale)
-    reasons = F.filter(
+    reasons = without_nulls(
         F.array(
             F.when(F.abs(z) > ANOMALY_Z, F.lit("unusual_for_peers")),
             F.when(F.col("total_cost") < 0, F.lit("negative_total")),
@@ -216,8 +217,7 @@ def cost_anomaly_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
                 F.lit("parts_plus_labour_differs"),
             ),
             F.when(F.abs(F.col("items_total") - F.col("total_cost")) > 1, F.lit("items_differ")),
-        ),
-        lambda x: x.isNotNull(),
+        )
     )
     return j.select(
         "order_id", "dealer_id", "service_type", "brand", "model", "total_cost", "peer_median",

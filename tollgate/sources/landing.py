@@ -209,23 +209,23 @@ def page_elements(calls: DataFrame, requests: DataFrame) -> DataFrame:
         bad.alias("bad_envelope"),
         F.when(~bad, arr).alias("_arr"),
     )
-    null_elem = F.array(
-        F.struct(F.lit(None).cast("int").alias("position"), F.lit(None).cast("variant").alias("value"))
+    # A bad envelope explodes to one element (NULL); posexplode keeps this free of lambdas.
+    elements = F.when(F.col("bad_envelope"), F.array(F.lit(None).cast("variant"))).otherwise(
+        F.coalesce(F.col("_arr"), F.array().cast("array<variant>"))
     )
-    elements = F.when(F.col("bad_envelope"), null_elem).otherwise(
-        F.transform(
-            F.coalesce(F.col("_arr"), F.array().cast("array<variant>")),
-            lambda x, i: F.struct(i.cast("int").alias("position"), x.alias("value")),
-        )
+    exploded = judged.select(
+        "endpoint", "logical_date", "page", "request_id", "first_requested_at", "bad_envelope",
+        F.posexplode(elements).alias("_pos", "value"),
     )
-    return judged.select(
+    return exploded.select(
         "endpoint",
         "logical_date",
         "page",
         "request_id",
         "first_requested_at",
         "bad_envelope",
-        F.inline(elements),
+        F.when(~F.col("bad_envelope"), F.col("_pos")).cast("int").alias("position"),
+        "value",
     )
 
 
