@@ -103,7 +103,7 @@ def warranty_approval(claims: DataFrame, vehicles: DataFrame, seed: int = 7) ->
     test = labelled.where(in_holdout(F.col("claim_id")))
     stages, vecs = _categorical_stages(APPROVAL_CATEGORICAL)
     assembler = VectorAssembler(inputCols=vecs + APPROVAL_NUMERIC, outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, stepSize=0.1, seed=seed)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, stepSize=0.2, seed=seed)
     model = Pipeline(stages=[*stages, assembler, gbt]).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         model.transform(test)
