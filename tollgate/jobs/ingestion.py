@@ -235,7 +235,9 @@ def write_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the six tables exists once loaded, plus names that do not."""
-    store = seeded_store(spark, data_dir, "exists", [t.name for t in K.ALL_TABLES])
+    store = scratch_store(spark, "exists")
+    for t in K.ALL_TABLES:
+        store.register(t.name, f"{data_dir.rstrip('/')}/{t.name}.parquet")
     names = [f"{store.database}.{t.name}" for t in K.ALL_TABLES]
     names += [f"{store.database}.{K.VEHICLES.name.upper()}", f"{store.database}.dealers", "no_such_db.vehicles"]
     return catalog_table_exists(spark, names)
@@ -282,7 +284,7 @@ def source_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rest(
         spark,
         requests,
-        transport="tollgate.sources.rest:replay_landed",
+        transport="replay",
         replay_path=path,
         delay=0,
         retry_delay=0,

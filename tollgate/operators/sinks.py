@@ -234,6 +234,13 @@ class TableStore:
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return counts
 
+    def register(self, name: str, path: str) -> None:
+        """Register existing Parquet data at ``path`` as table ``name`` without copying it.
+
+        For tables this store only reads; writes go to tables the store created.
+        """
+        self.spark.catalog.createTable(self.qualified(name), path=path, source="parquet")
+
     def seed(self, name: str, rows: DataFrame, spec: TableSpec | None = None) -> WriteResult:
         """Create table ``name`` holding ``rows`` as its starting state (declared layout)."""
         spec = spec or BY_NAME.get(name)

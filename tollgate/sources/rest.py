@@ -11,9 +11,10 @@ body, and other partitions go on.
 Options:
   ``base_url``      prefix of every endpoint (HTTP transport only)
   ``requests``      JSON list of ``{"endpoint", "date", "page"}`` objects
-  ``transport``     ``module:function`` taking (url, endpoint, date, page, attempt,
-                    options) and returning (status or None, body or None); the
-                    default is a plain HTTP GET with ``date`` and ``page`` parameters
+  ``transport``     ``http`` (default: a GET with ``date`` and ``page`` parameters),
+                    ``replay`` (answers from landed calls, see ``replay_landed``), or
+                    ``module:function`` taking (url, endpoint, date, page, attempt,
+                    options) and returning (status or None, body or None)
   ``timeout``, ``delay``, ``max_retries``, ``retry_delay``
 Each output row: endpoint, logical_date, page, status ('ok' or 'failed'), attempts,
 http_status of the deciding attempt, and body.
@@ -23,12 +24,14 @@ from __future__ import annotations
 
 import importlib
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
@@ -58,8 +61,11 @@ def http_get(url: str, endpoint: str, date, page, attempt: int, options: dict) -
 
 
 def _load_transport(spec: str | None):
-    if not spec:
+    """A transport by name: ``http`` (default), ``replay`` or ``module:function``."""
+    if not spec or spec == "http":
         return http_get
+    if spec == "replay":
+        return replay_landed
     module, _, name = spec.partition(":")
     return getattr(importlib.import_module(module), name)
 
@@ -128,6 +134,8 @@ class RestDataSource(DataSource):
 
 def read_rest(spark: SparkSession, requests: list[dict], **options) -> DataFrame:
     """Fetch ``requests`` (endpoint, date, page) through the REST source."""
+    # Ship this module's code with the reader, so executors need not have it installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(RestDataSource)
     reader = spark.read.format(RestDataSource.name()).option("requests", json.dumps(requests))
     for k, v in options.items():
