@@ -222,16 +222,26 @@ class TableStore:
         if counts:
             path = self._fresh_path(name)
             rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
+        table = self.qualified(name)
+        existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        added, dropped = [], []
         for v in values:
             spec = f"PARTITION (`{column}` = '{_quote(str(v))}')"
             if counts.get(str(v), 0) > 0:
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec}")
-                self.spark.sql(
-                    f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{_quote(f'{path}/{column}={v}')}'"
-                )
+                location = _quote(f"{path}/{column}={v}")
+                if f"{column}={v}" in existing:
+                    # An existing partition switches to its new folder in one step.
+                    self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{location}'")
+                else:
+                    added.append(f"{spec} LOCATION '{location}'")
             elif clear_when_empty:
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {spec}")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+                dropped.append(spec)
+        # New partitions are registered, and emptied ones dropped, in one statement each.
+        if added:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(dropped)}")
+        self.spark.sql(f"REFRESH TABLE {table}")
         return counts
 
     def register(self, name: str, path: str) -> None:
