@@ -5,7 +5,8 @@ round propagates the smallest vehicle id across one vehicle-value-vehicle hop wi
 two ``groupBy(...).min`` aggregates, which combine map-side, so a value shared by a
 third of all vehicles is reduced per executor before it is shuffled. Labels are
 checkpointed every round (lineage stays flat and a lost executor only repeats one
-round); the loop ends when no label changed, after at most ``max_rounds`` rounds.
+round). Each round also takes the label of the label, so the number of rounds grows with
+the logarithm of the longest chain; the loop ends when no label changed.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 
 from tollgate.session import cut_lineage
 
-MAX_ROUNDS = 64
-
 
 def normalized_identifier(c: Column) -> Column:
     """Trimmed, upper-cased identifier; NULL when nothing is left."""
@@ -37,24 +36,22 @@ def vehicle_links(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, node: str = "vehicle_id", value: str = "value",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "vehicle_id", value: str = "value") -> DataFrame:
     """(node, component) for every node with an edge; the component is its smallest node."""
     edges = cut_lineage(edges.select(node, value).distinct())
     labels = cut_lineage(edges.groupBy(node).agg(F.col(node).alias("label")).select(node, "label"))
-    for _ in range(max_rounds):
+    while True:
         by_value = edges.join(labels, node).groupBy(value).agg(F.min("label").alias("_vl"))
         by_node = edges.join(by_value, value).groupBy(node).agg(F.min("_vl").alias("_nl"))
+        # A label is itself a node, whose own label may be smaller still.
+        further = labels.select(F.col(node).alias("_nl"), F.col("label").alias("_further"))
         new = cut_lineage(
-            labels.join(by_node, node, "left").select(node, F.least("label", F.coalesce("_nl", "label")).alias("label"))
+            labels.join(by_node, node).join(further, "_nl")
+            .select(node, F.least("label", "_further").alias("label"), (F.col("_further") < F.col("label")).alias("_moved"))
         )
-        changed = new.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        labels = new.select(node, "label")
+        if new.where("_moved").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def vehicle_clusters(vehicles: DataFrame) -> DataFrame:
