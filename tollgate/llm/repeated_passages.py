@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.functions.sizing import broadcast_if_small
@@ -85,10 +85,18 @@ def _stretches(docs: DataFrame, min_length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches, 2_000_000):
             text, *found = anchors([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()], min_length)
-            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(text)), *map(pa.array, found)],
-                                             names=["row", "anchor", "stretch", "first", "last", "at"])
+            anchor, stretch, first, last, at = found
+            place = (first << 32) | ((at - first) << 16) | (last - first)
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(text)), *map(pa.array, (anchor, stretch, place))],
+                                             names=["row", "anchor", "stretch", "place"])
 
-    return docs.mapInArrow(find, "row long, anchor long, stretch long, first long, last long, at long")
+    return docs.mapInArrow(find, "row long, anchor long, stretch long, place long")
+
+
+def _placed(place: Column) -> tuple[Column, Column, Column]:
+    """First and last start and anchor of a stretch; shuffled as one number."""
+    first = F.shiftright(place, 32)
+    return first, first + place.bitwiseAND(0xFFFF), first + F.shiftright(place, 16).bitwiseAND(0xFFFF)
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -158,24 +166,25 @@ def _scan(min_length: int):
 
 def _suffixes(docs: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
     """The bytes around one occurrence of each stretch of ``places``."""
-    per_row = places.groupBy("row").agg(F.collect_list(F.struct("anchor", "stretch", "n", "first", "last", "at")).alias("places"))
+    first, last, at = (c.alias(n) for c, n in zip(_placed(F.col("place")), ("first", "last", "at"), strict=True))
+    per_row = places.groupBy("row").agg(F.collect_list(F.struct("anchor", "stretch", first, last, at)).alias("places"))
     rows = cut_lineage(per_row)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches, 2_000_000):
-            out: dict[str, list] = {c: [] for c in ("anchor", "stretch", "n", "left", "right")}
+            out: dict[str, list] = {c: [] for c in ("anchor", "stretch", "left", "right")}
             for text, own in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places").to_pylist(), strict=True):
                 for p in own:
-                    for c in ("anchor", "stretch", "n"):
+                    for c in ("anchor", "stretch"):
                         out[c].append(p[c])
                     out["left"].append(text[p["first"]: p["at"]][::-1])
                     out["right"].append(text[p["at"]: p["last"] + min_length])
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                [("anchor", pa.int64()), ("stretch", pa.int64()), ("n", pa.int64()), ("left", pa.binary()), ("right", pa.binary())]))
+                [("anchor", pa.int64()), ("stretch", pa.int64()), ("left", pa.binary()), ("right", pa.binary())]))
 
     wanted = docs.join(broadcast_if_small(rows.select("row")), "row", "left_semi").dropDuplicates(["row"])
     return wanted.join(rows, "row").select("text", "places").mapInArrow(
-        cut, "anchor long, stretch long, n long, left binary, right binary")
+        cut, "anchor long, stretch long, left binary, right binary")
 
 
 def occurrences(docs: DataFrame, min_length: int = 200, max_suffixes: int = MAX_SUFFIXES) -> DataFrame:
@@ -186,7 +195,8 @@ def occurrences(docs: DataFrame, min_length: int = 200, max_suffixes: int = MAX_
     """
     docs = docs.select("row", "text")
     stretches = _stretches(docs, min_length)
-    recurring = (
+    # Written, so that the join below may split the rows of a very common anchor.
+    recurring = cut_lineage(
         stretches.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
         .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("alike"))
@@ -196,22 +206,30 @@ def occurrences(docs: DataFrame, min_length: int = 200, max_suffixes: int = MAX_
     # Of equal stretches one stands for all; being two, they are repeats from end to end.
     kinds = cut_lineage(
         mixed.groupBy("anchor", "stretch")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "first", "last", "at")).alias("one")))
-    sizes = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-    suffixes = _suffixes(docs, kinds.select("anchor", "stretch", "one.*").join(sizes, "anchor"), min_length)
-    suffixes = cut_lineage(suffixes)
-    pieces = (
-        suffixes.where(F.col("n") <= max_suffixes).select("anchor", "stretch", "left", "right")
-        .repartition("anchor").sortWithinPartitions("anchor", "right")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "place")).alias("one")))
+    ones = kinds.select("anchor", "stretch", "one.*")
+    crowded = cut_lineage(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_suffixes))
+    if crowded.isEmpty():
+        pieces = _sorted_repeats(_suffixes(docs, ones, min_length), min_length)
+    else:
+        pieces = _sorted_repeats(_suffixes(docs, ones.join(crowded, "anchor", "left_anti"), min_length), min_length)
+        pieces = pieces.unionByName(_windows(_suffixes(docs, ones.join(crowded, "anchor", "left_semi"), min_length), min_length))
+    nothing = F.lit(None).cast("long")
+    whole = kinds.where("copies > 1").select("anchor", "stretch", nothing.alias("before"), nothing.alias("after"))
+    parts = mixed.join(pieces.unionByName(whole), ["anchor", "stretch"])
+    first, last, at = _placed(F.col("place"))
+    begin = F.coalesce(at - F.col("before"), first).alias("begin")
+    end = F.coalesce(at + F.col("after"), last + min_length).alias("end")
+    return parts.select("row", begin, end).unionByName(
+        found.where("alike").select("row", first.alias("begin"), (last + min_length).alias("end")))
+
+
+def _sorted_repeats(suffixes: DataFrame, min_length: int) -> DataFrame:
+    """Sort the suffixes of each anchor and scan them for repeats."""
+    return (
+        suffixes.repartition("anchor").sortWithinPartitions("anchor", "right")
         .mapInArrow(_scan(min_length), "anchor long, stretch long, before long, after long")
     )
-    pieces = pieces.unionByName(_windows(suffixes.where(F.col("n") > max_suffixes), min_length))
-    whole = kinds.where("copies > 1").select("anchor", "stretch", F.lit(None).cast("long").alias("before"), F.lit(None).cast("long").alias("after"))
-    parts = mixed.join(pieces.unionByName(whole), ["anchor", "stretch"])
-    begin = F.coalesce(F.col("at") - F.col("before"), F.col("first"))
-    end = F.coalesce(F.col("at") + F.col("after"), F.col("last") + min_length)
-    return parts.select("row", begin.alias("begin"), end.alias("end")).unionByName(
-        found.where("alike").select("row", F.col("first").alias("begin"), (F.col("last") + min_length).alias("end")))
 
 
 def _windows(suffixes: DataFrame, min_length: int) -> DataFrame:
