@@ -105,3 +105,22 @@ def test_snapshot_needs_every_page(spark):
     assert L.extract_snapshot(calls, vs, dt.date(2024, 7, 5)).count() == 0
     got = L.extract_snapshot(calls, vs, dt.date(2024, 7, 9)).collect()
     assert [json.loads(r["record"]) for r in got] == [{"vehicle_id": "V2"}]
+
+
+def test_text_behind_a_body_is_damage_and_repeated_keys_are_not(spark):
+    # Bodies made up for the test.
+    bodies = ['{"a":1} xyz', '{"a":1}', '{"a":1,"a":2}', "[]", "null", "1, 2", "", '{"a":']
+    rows = [(i, i, EP, D1, i, 1, _at(i), 200, 5, b) for i, b in enumerate(bodies)]
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        got = {r["request_id"]: r["outcome"] for r in L.request_outcomes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", before)
+    assert [got[i] == "ok" for i in range(len(bodies))] == [False, True, True, True, True, False, False, False]
+
+
+def test_all_run_dates_count_without_bounds(spark):
+    rows = [(1, 1, EP, D1, 1, 1, _at(0), 200, 5, _body({"order_id": "A"})),
+            (2, 2, EP, dt.date(2031, 2, 3), 1, 1, _at(9), 200, 5, _body({"order_id": "B"}))]
+    assert L.extract_elements_by_date(spark.createDataFrame(rows, SCHEMA), EP).count() == 2

@@ -85,3 +85,37 @@ def test_inferred_schema_promotes_dates(spark):
     assert types == {"a": "bigint", "d": "date", "s": "string"}
     rows = R.load_inferred(df, schema).collect()
     assert rows[0]["d"] == dt.date(2024, 1, 5)
+
+
+def test_a_line_break_behind_a_number_is_a_violation(spark):
+    import json
+
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from tollgate.functions.json_fields import typed_field
+
+    records = spark.createDataFrame([(json.dumps({"n": n}),) for n in ("12", "12\n")], "r string")
+    field = typed_field(F.parse_json("r"), "n", T.LongType())
+    assert [tuple(r) for r in records.select(field.value, field.invalid).collect()] == [(12, False), (None, True)]
+
+
+def test_repeats_tell_nulls_in_different_columns_apart(spark):
+    from tollgate import contracts as K
+    from tollgate.operators.timeliness import duplicate_keys_by_day
+
+    tables = {t.name: spark.createDataFrame([], ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in t.columns))
+              for t in K.TRANSACTION_TABLES}
+    items = tables["service_order_items"]
+    row = dict.fromkeys(items.columns)
+    rows = [row | {"unit_price": 1.5}, row | {"total_price": 1.5}, row | {"total_price": 1.5}]
+    tables["service_order_items"] = spark.createDataFrame([tuple(r[c] for c in items.columns) for r in rows], items.schema)
+    assert [r["exact_repeats"] for r in duplicate_keys_by_day(tables).collect()] == [1]
+
+
+def test_a_long_chain_of_links_is_one_component(spark):
+    from tollgate.operators.identity import connected_components
+
+    edges = [(f"v{i:03}", k) for i in range(100) for k in (i, i + 1)]
+    found = connected_components(spark.createDataFrame(edges, "vehicle_id string, value int"))
+    assert {r["component"] for r in found.collect()} == {"v000"} and found.count() == 100

@@ -96,7 +96,7 @@ def test_table_exists(spark, store):
     got = {r["table_name"]: r["exists"] for r in table_exists(
         spark, [f"{store.database}.t", f"{store.database}.T", f"{store.database}.missing", "nodb.t"]
     ).collect()}
-    assert got == {f"{store.database}.t": True, f"{store.database}.missing": False, "nodb.t": False}
+    assert got == {f"{store.database}.t": True, f"{store.database}.T": True, f"{store.database}.missing": False, "nodb.t": False}
 
 
 class _nothing:

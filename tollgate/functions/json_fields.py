@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 
 # Variant type names (as reported by schema_of_variant) of JSON numbers.
 _INTEGER_SHAPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 @dataclass(frozen=True)

@@ -38,6 +38,8 @@ def stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def landed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed calls; an object that repeats a key is read with the last of its values."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, data_dir, "api_calls")
 
 

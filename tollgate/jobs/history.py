@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate import contracts as K
-from tollgate.jobs.common import FIRST_LANDED_DATE, LAST_LANDED_DATE, SNAPSHOT_DATE, landed_calls, scratch_store, stored
+from tollgate.jobs.common import SNAPSHOT_DATE, landed_calls, scratch_store, stored
 from tollgate.plans import history as H
 
 
@@ -17,13 +17,13 @@ def vehicle_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spare_part_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue parts whose latest landed price differs from the stored one."""
-    new = H.valid_snapshot(landed_calls(spark, data_dir), K.SPARE_PARTS, LAST_LANDED_DATE)
+    new = H.valid_snapshot(landed_calls(spark, data_dir), K.SPARE_PARTS, None)
     return H.price_changes(stored(spark, data_dir, "spare_parts"), new)
 
 
 def landed_changes_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed service orders that re-deliver stored orders, with the columns that changed."""
-    landed = H.landed_latest(landed_calls(spark, data_dir), K.SERVICE_ORDERS, FIRST_LANDED_DATE, LAST_LANDED_DATE)
+    landed = H.landed_latest(landed_calls(spark, data_dir), K.SERVICE_ORDERS)
     return H.landed_changes(stored(spark, data_dir, "service_orders"), landed, K.SERVICE_ORDERS)
 
 

@@ -51,7 +51,7 @@ def unnest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_conformed(spark: SparkSession, data_dir: str, spec: K.TableSpec) -> DataFrame:
     calls = landed_calls(spark, data_dir)
-    elements = L.extract_elements_by_date(calls, spec.endpoint, FIRST_LANDED_DATE, LAST_LANDED_DATE)
+    elements = L.extract_elements_by_date(calls, spec.endpoint)
     return R.conform(elements, spec)
 
 
@@ -101,7 +101,7 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = landed_calls(spark, data_dir)
     rows = []
     for spec in K.ALL_TABLES:
-        elements = L.extract_elements_by_date(calls, spec.endpoint, FIRST_LANDED_DATE, LAST_LANDED_DATE)
+        elements = L.extract_elements_by_date(calls, spec.endpoint)
         schema = R.inferred_schema(elements.where(~F.col("bad_envelope")))
         declared = {c.name: c.dtype.simpleString() for c in spec.columns}
         for i, f in enumerate(schema.fields, start=1):
@@ -217,7 +217,7 @@ def upsert_service_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, "upsert", [spec.name])
     calls = landed_calls(spark, data_dir)
     conformed = cut_lineage(
-        R.conform(L.extract_elements_by_date(calls, spec.endpoint, FIRST_LANDED_DATE, LAST_LANDED_DATE), spec)
+        R.conform(L.extract_elements_by_date(calls, spec.endpoint), spec)
     )
     loads.quarantine(store, conformed, spec)
     merged = V.merge_landed(store.read(spec.name), R.loadable_rows(conformed), spec, run_instant(LAST_LANDED_DATE))

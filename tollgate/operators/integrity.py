@@ -168,15 +168,15 @@ def conditional_rule_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 # Documented identifier formats (whole value, case-sensitive).
-VEHICLE_ID_FORMAT = r"^VH-[A-Z0-9]+-[A-Z0-9]+-[0-9]{4}-[0-9]+$"
-VIN_FORMAT = r"^[0-9A-HJ-NPR-Z]{17}$"
-PLATE_FORMAT = r"^[A-Z]{1,2} [0-9]{4} [A-Z]{3}$"
-PART_NUMBER_FORMAT = r"^PRT-[A-Z]+-[0-9]+$"
+VEHICLE_ID_FORMAT = r"^VH-[A-Z0-9]+-[A-Z0-9]+-[0-9]{4}-[0-9]+\z"
+VIN_FORMAT = r"^[0-9A-HJ-NPR-Z]{17}\z"
+PLATE_FORMAT = r"^[A-Z]{1,2} [0-9]{4} [A-Z]{3}\z"
+PART_NUMBER_FORMAT = r"^PRT-[A-Z]+-[0-9]+\z"
 
 
 def _dated_id(col: str, prefix: str, date_col: str, tail: str) -> Column:
     """Id ``<prefix><yyyymmdd><tail>`` whose date is real and equals the row's ``date_col``."""
-    pattern = f"^{prefix}([0-9]{{8}}){tail}$"
+    pattern = rf"^{prefix}([0-9]{{8}}){tail}\z"
     stamp = F.regexp_extract(F.col(col), pattern, 1)
     day = F.try_to_date(F.when(stamp != "", stamp), "yyyyMMdd")
     ok = F.col(col).rlike(pattern) & day.isNotNull() & (day == F.col(date_col))

@@ -273,15 +273,8 @@ def describe_columns(spark: SparkSession, qualified_name: str) -> DataFrame:
 def table_exists(spark: SparkSession, names: list[str]) -> DataFrame:
     """One row per distinct name: whether the catalog has that table.
 
-    A missing database gives false; names compare case-insensitively like the catalog.
+    Names come back as given, one row each. A missing database gives false; the catalog
+    compares names without regard to case.
     """
-    seen: dict[str, bool] = {}
-    for n in names:
-        key = n.lower()
-        if key not in seen:
-            seen[key] = spark.catalog.tableExists(n)
-    return spark.createDataFrame(list(seen.items()), "table_name string, exists boolean")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    found = [(name, spark.catalog.tableExists(name)) for name in names]
+    return spark.createDataFrame(found, "table_name string, exists boolean")

@@ -65,19 +65,14 @@ def late_arrivals(tables: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_keys_by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per (table_name, business_date): rows, distinct non-null keys, extra rows and exact repeats.
 
-    Whole rows are compared by two independent hashes of every column (xxHash64 and
-    Murmur3, 96 bits together), so the shuffle carries a date and two hashes per row
-    instead of the row itself; an accidental collision of both is vanishingly unlikely
-    (about 1e-11 for a billion rows in one day). The result is a small per-day table.
+    Whole rows are compared column by column, nulls included. The result is a small
+    per-day table.
     """
     parts = []
     for spec in K.TRANSACTION_TABLES:
         df = tables[spec.name].select(*spec.column_names)
         day = F.col(spec.date_column).alias("business_date")
-        row_id = [F.xxhash64(*df.columns).alias("_h1"), F.hash(*df.columns).alias("_h2")]
-        whole = df.select(F.col(spec.date_column), *row_id).groupBy(spec.date_column, "_h1", "_h2").agg(
-            F.count(F.lit(1)).alias("_n")
-        )
+        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_day_rows = whole.groupBy(F.col(spec.date_column).alias("business_date")).agg(
             F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_distinct_rows")
         )

@@ -7,8 +7,6 @@ with null-safe equality and listed in declared order.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,8 +80,8 @@ def price_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def landed_latest(calls: DataFrame, spec: K.TableSpec, first, last) -> DataFrame:
-    """Valid landed records of the chosen pages over [first, last], newest per key.
+def landed_latest(calls: DataFrame, spec: K.TableSpec, first=None, last=None) -> DataFrame:
+    """Valid landed records of the chosen pages over [first, last] or all dates, newest per key.
 
     Newest is the later page (first_requested_at, then request_id, then position).
     """
@@ -172,7 +170,3 @@ def vehicle_snapshots(calls: DataFrame, stored: DataFrame, spec: K.TableSpec = K
     valid = R.loadable_rows(R.conform(elements, spec))
     landed = valid.select(*cols, F.col("logical_date").alias("snapshot_date"))
     return base.unionByName(landed)
-
-
-def as_of_default(day: dt.date | None) -> dt.date:
-    return day if day is not None else dt.date.max

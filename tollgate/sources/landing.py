@@ -50,8 +50,14 @@ def _date(value) -> dt.date:
 
 
 def attempt_succeeded() -> Column:
-    """HTTP 200 with a body that is well-formed JSON of any kind."""
-    return F.coalesce((F.col("http_status") == 200) & F.expr("try_parse_json(body)").isNotNull(), F.lit(False))
+    """HTTP 200 with a body that is well-formed JSON of any kind.
+
+    The parser stops after the first value, whatever follows. In brackets, the body must be
+    the only element of a list, which text behind the value prevents.
+    """
+    listed = F.expr("try_parse_json(concat('[', body, ']'))")
+    only = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.coalesce((F.col("http_status") == 200) & only, F.lit(False))
 
 
 def resolved_requests(calls: DataFrame) -> DataFrame:
@@ -162,11 +168,6 @@ def snapshot_requests(requests: DataFrame, endpoint: str, as_of) -> DataFrame:
     return chosen.join(F.broadcast(latest), chosen["logical_date"] == latest["snapshot_date"]).drop("snapshot_date")
 
 
-def latest_snapshot_requests(requests: DataFrame, endpoint: str) -> DataFrame:
-    """Chosen requests of the latest complete logical_date of ``endpoint`` overall."""
-    return snapshot_requests(requests, endpoint, dt.date.max)
-
-
 def page_elements(calls: DataFrame, requests: DataFrame) -> DataFrame:
     """Explode the successful bodies of ``requests`` into one row per results element.
 
@@ -242,8 +243,8 @@ def as_extract(elements: DataFrame) -> DataFrame:
     )
 
 
-def extract_elements_by_date(calls: DataFrame, endpoint: str, first, last) -> DataFrame:
-    """VARIANT elements of the pages chosen for ``endpoint`` over run dates [first, last]."""
+def extract_elements_by_date(calls: DataFrame, endpoint: str, first=None, last=None) -> DataFrame:
+    """VARIANT elements of the pages chosen for ``endpoint`` over run dates [first, last], or all."""
     scoped = _scope(calls, endpoint, first, last)
     return page_elements(scoped, chosen_requests(resolved_requests(scoped)))
 
