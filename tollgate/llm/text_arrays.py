@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 _TABLE_SIZE = 0x33480
 
 
-def slices(batches: Iterable[pa.RecordBatch], limit: int = 6_000_000, column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], limit: int = 2_000_000, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts hold about ``limit`` bytes; a longer text comes alone."""
     for batch in batches:
         if batch.num_rows == 0:
