@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tollgate import contracts as K
-from tollgate.jobs.common import landed_calls, run_instant, seeded_store, stored
+from tollgate.jobs import ingestion
+from tollgate.jobs.common import landed_calls, run_instant, scratch_store, seeded_store, stored
 from tollgate.plans import loads
 
 DAY = dt.date(2024, 7, 3)
@@ -65,3 +66,15 @@ def test_passing_masters_open_the_next_stages(spark, sf001):
     assert store.read("service_orders").count() == before + verdicts["service_orders"].rows_loaded
     expected_items = "skipped" if verdicts["service_orders"].status == "failed" else ("passed", "failed")
     assert verdicts["service_order_items"].status in expected_items
+
+
+def test_loading_a_day_again_does_not_double_its_quarantine(spark, sf001):
+    store = scratch_store(spark, "twice")
+    day, calls = dt.date(2024, 7, 3), landed_calls(spark, sf001)
+    rejected = [loads.ingest(store, calls, K.SERVICE_ORDERS, day, run_instant(day)).rows_rejected for _ in range(2)]
+    assert rejected[0] == rejected[1] == store.row_count("service_orders_quarantine") > 0
+
+
+def test_store_runs_sql_over_its_tables(spark, sf001):
+    got = ingestion.sql_query(spark, sf001, "SELECT count(*) AS n FROM {vehicles} JOIN {spare_parts} ON false")
+    assert got.first()["n"] == 0

@@ -21,3 +21,21 @@ def test_hours_model_beats_planned_hours(spark, data_root):
     run = M.repair_hours(stored(spark, os.path.join(data_root, "sf0.1"), "service_orders"))
     assert run.holdout_metric <= run.baseline_metric
     assert run.scores.where(F.col("predicted_hours") < 0).count() == 0
+
+
+def test_every_order_with_a_cost_is_scored(spark, sf001):
+    orders = stored(spark, sf001, "service_orders")
+    scores = M.cost_anomaly_scores(orders, stored(spark, sf001, "service_order_items")).cache()
+    assert scores.count() == orders.where("order_id IS NOT NULL").select("order_id").distinct().count()
+    assert scores.where("total_cost IS NOT NULL AND robust_z IS NULL").count() == 0
+    assert scores.where("total_cost IS NOT NULL AND (brand IS NULL OR model IS NULL)").count() > 0
+
+
+def test_defect_topics_join_languages(spark):
+    # Made-up claims: two components, each described in two languages.
+    texts = [("AC", "AC blows warm air"), ("AC", "AC tidak dingin"), ("Brakes", "pedal feels soft"), ("Brakes", "rem berbunyi keras")]
+    rows = [(f"C{n}", c, t) for n, (c, t) in enumerate(texts * 10)]
+    claims = spark.createDataFrame(rows, "claim_id string, component string, defect_description string")
+    claims = claims.withColumn("ingested_at", F.current_timestamp())
+    topics = {r["claim_id"]: r["topic"] for r in M.defect_topics(claims, k=2)[0].collect()}
+    assert topics["C0"] == topics["C1"] != topics["C2"] == topics["C3"]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import io
 import json
+import urllib.request
 
 from tollgate.session import fresh_dir
-from tollgate.sources.rest import read_rest
+from tollgate.sources.rest import http_get, read_rest
 
 SCHEMA = (
     "call_id bigint, request_id bigint, endpoint string, logical_date date, page int, attempt int, "
@@ -40,3 +43,26 @@ def test_replayed_requests_retry_and_give_up(spark):
     )
     assert (got["/service-orders"]["status"], got["/service-orders"]["attempts"]) == ("ok", 2)
     assert got["/sales-orders"]["logical_date"] == d
+
+
+def test_get_sends_headers_and_survives_broken_answers(monkeypatch):
+    class Answer(io.BytesIO):
+        status = 200
+
+    class Broken(Answer):
+        def read(self, *args):
+            raise http.client.IncompleteRead(b"{")
+
+    # Made-up answers and a made-up token; no port is opened.
+    answers, seen = [Answer(b"{}"), Broken(), Answer(b"\xff")], []
+
+    def answer(request, timeout):
+        seen.append(request)
+        return answers.pop(0)
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    options = {"headers": '{"Authorization": "Bearer example"}', "params": '{"region": "west"}'}
+    got = [http_get("http://api.example", "/vehicles", "2024-07-01", 2, n, options) for n in (1, 2, 3)]
+    assert got == [(200, "{}"), (None, None), (None, None)]
+    assert seen[0].full_url == "http://api.example/vehicles?region=west&date=2024-07-01&page=2"
+    assert seen[0].get_header("Authorization") == "Bearer example"

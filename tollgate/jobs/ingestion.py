@@ -262,9 +262,12 @@ GROUP BY order_date, status
 """
 
 
-def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run caller-supplied SQL over the stored tables (bound by name) and return its rows."""
-    return spark.sql(ORDERS_PER_STATUS_SQL, service_orders=stored(spark, data_dir, "service_orders"))
+def sql_query(spark: SparkSession, data_dir: str, sql: str = ORDERS_PER_STATUS_SQL) -> DataFrame:
+    """Run the caller's SQL over the stored tables, named in braces, and return its rows."""
+    store = scratch_store(spark, "sql")
+    for t in K.ALL_TABLES:
+        store.register(t.name, f"{data_dir.rstrip('/')}/{t.name}.parquet")
+    return store.query(sql)
 
 
 def source_rest(spark: SparkSession, data_dir: str) -> DataFrame:

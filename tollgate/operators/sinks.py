@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 import warnings
 from dataclasses import dataclass
+from string import Formatter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,11 @@ class TableStore:
             return df.select(*spec.column_names)
         return df
 
+    def query(self, sql: str) -> DataFrame:
+        """Run SQL over the store's tables, named in braces: ``SELECT count(*) FROM {vehicles}``."""
+        names = {field for _, field, _, _ in Formatter().parse(sql) if field}
+        return self.spark.sql(sql, **{name: self.read(name) for name in names})
+
     def row_count(self, name: str) -> int | None:
         return self.read(name).count() if self.exists(name) else None
 

@@ -5,14 +5,14 @@ decides the endpoint, the write mode, the date column and the checks.
 
 Per load: the chosen landed pages are exploded and typed on the executors, the
 conformed batch is checkpointed once (so both outputs, and any retried task, see
-the same rows), rejected records are appended to ``<table>_quarantine`` with their
-reasons, and valid records are stamped with one run instant and written. Checks
+the same rows), rejected records go to ``<table>_quarantine`` with their reasons, and valid records are stamped with one run instant and written. Checks
 then read the whole stored table as loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from tollgate.operators.suite import run_suite, require_passed
 from tollgate.session import cut_lineage
 from tollgate.sources import landing as L
 
+log = logging.getLogger(__name__)
+
 QUARANTINE_SUFFIX = "_quarantine"
 
 GATE_SCHEMA = (
@@ -73,10 +75,17 @@ def landed_batch(calls: DataFrame, spec: TableSpec, logical_date: dt.date) -> Da
 
 
 def quarantine(store: TableStore, conformed: DataFrame, spec: TableSpec) -> int:
-    """Append rejected records of ``conformed`` to ``<table>_quarantine``; returns their count."""
-    rejected = R.quarantine_rows(conformed)
-    res = store.write(rejected, spec.name + QUARANTINE_SUFFIX, "APPEND", ["logical_date"])
-    return res.rows_written
+    """Put the rejected records of ``conformed`` into ``<table>_quarantine``; returns their count.
+
+    They replace those of the same run dates, so loading a day again adds none twice.
+    """
+    days = [r["logical_date"] for r in conformed.select("logical_date").distinct().collect()]
+    if not days:
+        return 0
+    counts = store.replace_partitions(
+        R.quarantine_rows(conformed), spec.name + QUARANTINE_SUFFIX, "logical_date", days, clear_when_empty=True
+    )
+    return sum(counts.values())
 
 
 def write_batch(store: TableStore, batch: DataFrame, spec: TableSpec) -> WriteResult:
@@ -112,6 +121,7 @@ def ingest(
         res = store.replace_partition(R.with_comments(batch, spec), spec.name, spec.date_column, logical_date)
     else:
         res = write_batch(store, batch, spec)
+    log.info("%s: %d records fetched, %d loaded, %d rejected", spec.name, fetched, res.rows_written, rejected)
     return LoadResult(spec.name, fetched, res.rows_written, rejected, res)
 
 

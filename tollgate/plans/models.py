@@ -8,6 +8,7 @@ so a rerun on the same data evaluates on the same rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 
 from tollgate import contracts as K
 from tollgate.functions import without_nulls
+from tollgate.functions.sizing import broadcast_if_small
 from tollgate.operators.versions import dedupe_table
+from tollgate.session import cut_lineage
 
 # Share of labelled rows held out for evaluation, selected by key hash.
 HOLDOUT_PERCENT = 20
@@ -137,39 +140,47 @@ def hours_features(orders: DataFrame) -> DataFrame:
     )
 
 
-# Attributes whose groups get their own hours ratio, and the rows a group needs to get one.
+# Attributes whose groups get their own hours ratio.
 HOURS_GROUPS = ["service_type", "technician_level"]
-MIN_GROUP_ROWS = 200
+# Weight of a wider group's figure beside that of a narrower one, in orders.
+HOURS_PRIOR_ORDERS = 200
+COST_PRIOR_ORDERS = 5
+
+
+def _shrunk(value: Column, rows: Column, wider: Column, prior: int) -> Column:
+    """``value`` of a group of ``rows``, drawn towards that of a wider group the fewer rows it has."""
+    return F.when(value.isNull(), wider).otherwise((value * rows + wider * prior) / (rows + prior))
 
 
 def repair_hours(orders: DataFrame) -> ModelRun:
     """Predicted labour hours for open and in-progress orders.
 
     Booked hours run proportional to planned hours with wide, symmetric noise, so the
-    model is robust: the median ratio actual / planned learned per (service type,
-    technician level), or over all training rows for groups with fewer than
-    MIN_GROUP_ROWS rows. A prediction is planned hours times that ratio; orders
-    without planned hours get the median booked hours. Medians come from quantile
-    sketches, one grouped aggregate over the training rows.
+    model is robust: the median ratio actual / planned per (service type, technician
+    level), drawn towards that of all training rows, and this towards 1, the fewer rows
+    support it. A prediction is planned hours times that ratio; orders without planned
+    hours get the median booked hours. Medians come from quantile sketches, one grouped
+    aggregate over the training rows.
     """
     feats = hours_features(orders)
     training = feats.where(
-        (F.col("status") == "Completed") & F.col("actual_hours").isNotNull() & (F.col("_est") > 0)
-    ).withColumn("ratio", F.col("actual_hours") / F.col("_est"))
+        (F.col("status") == "Completed") & F.col("actual_hours").isNotNull() & F.col("_est").isNotNull()
+    ).withColumn("ratio", F.when(F.col("_est") > 0, F.col("actual_hours") / F.col("_est")))
     train = training.where(~in_holdout(F.col("order_id")))
     test = training.where(in_holdout(F.col("order_id")))
     overall = train.agg(
-        F.percentile_approx("ratio", 0.5, 10_000).alias("r"), F.percentile_approx("actual_hours", 0.5, 10_000).alias("h")
-    )
-    by_group = train.groupBy(*HOURS_GROUPS).agg(
-        F.percentile_approx("ratio", 0.5, 10_000).alias("_gr"), F.count(F.lit(1)).alias("_gn")
-    ).where(F.col("_gn") >= MIN_GROUP_ROWS)
-    global_ratio, global_hours = overall.select("r").scalar(), overall.select("h").scalar()
+        F.percentile_approx("ratio", 0.5, 10_000).alias("r"), F.count("ratio").alias("n"),
+        F.percentile_approx("actual_hours", 0.5, 10_000).alias("h"),
+    ).select(_shrunk(F.col("r"), F.col("n"), F.lit(1.0), HOURS_PRIOR_ORDERS).alias("r"), "h")
+    by_group = broadcast_if_small(cut_lineage(train.groupBy(*HOURS_GROUPS).agg(
+        F.percentile_approx("ratio", 0.5, 10_000).alias("_gr"), F.count("ratio").alias("_gn")
+    )))
+    overall_ratio, overall_hours = overall.select("r").scalar(), overall.select("h").scalar()
 
     def scored(df: DataFrame) -> DataFrame:
-        j = df.join(F.broadcast(by_group), HOURS_GROUPS, "left")
-        ratio = F.coalesce(F.col("_gr"), global_ratio)
-        hours = F.when(F.col("_est").isNotNull(), F.col("_est") * ratio).otherwise(global_hours)
+        j = df.join(by_group, HOURS_GROUPS, "left")
+        ratio = _shrunk(F.col("_gr"), F.col("_gn"), overall_ratio, HOURS_PRIOR_ORDERS)
+        hours = F.when(F.col("_est") > 0, F.col("_est") * ratio).otherwise(overall_hours)
         return j.withColumn("predicted_hours", F.greatest(hours, F.lit(0.0)))
 
     m = scored(test).agg(
@@ -184,30 +195,47 @@ def repair_hours(orders: DataFrame) -> ModelRun:
 # -- cost anomalies --------------------------------------------------------------------
 # An order is flagged when its cost is this many robust deviations from its peers.
 ANOMALY_Z = 3.5
-# Smallest peer group whose median and spread are trusted.
-MIN_PEERS = 5
+PEERS = ["service_type", "brand", "model"]
+
+
+def _with_median(df: DataFrame, value: str, groups: list[str], name: str) -> DataFrame:
+    """Add the median of ``value`` per group and its number of rows (``<name>_n``); nulls form groups too."""
+    medians = df.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(
+        F.percentile_approx(value, 0.5, 10_000).cast("double").alias(name), F.count(value).alias(f"{name}_n")
+    )
+    same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups])
+    return df.join(broadcast_if_small(cut_lineage(medians)), same, "left").drop(*[f"_{g}" for g in groups])
 
 
 def cost_anomaly_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Score each order's cost against peers of its service type, brand and model.
+    """Score each order's cost against what its service type, vehicle and dealer lead to expect.
 
-    The score is a robust z-score (distance to the peer median in units of the median
-    absolute deviation, both from quantile sketches); billing checks add reasons:
-    a negative total, totals that do not add up, and item lines that disagree.
+    The expected cost is the median of the order's service type, brand and model, drawn
+    towards that of the service type the fewer orders they have, times how the dealer's
+    orders usually compare with it. The score is a robust z-score: the distance to the
+    expected cost in units of the peers' median distance. Billing checks add reasons: a
+    negative total, totals that do not add up, and item lines that disagree.
     """
     o = dedupe_table(orders, K.SERVICE_ORDERS, [
         "dealer_id", "service_type", "brand", "model", "total_cost", "total_parts_cost", "total_labor_cost",
     ])
-    peers = ["service_type", "brand", "model"]
-    med = o.groupBy(*peers).agg(
-        F.percentile_approx("total_cost", 0.5, 10_000).alias("peer_median"), F.count("total_cost").alias("peers")
-    )
-    dev = o.join(med, peers, "left").withColumn("_dev", F.abs(F.col("total_cost") - F.col("peer_median")))
-    mad = dev.groupBy(*peers).agg(F.percentile_approx("_dev", 0.5, 10_000).alias("peer_mad"))
+
+    def of_peers(df: DataFrame, value: str, name: str) -> DataFrame:
+        df = _with_median(_with_median(df, value, PEERS[:1], "_wide"), value, PEERS, "_near")
+        return df.withColumn(
+            name, _shrunk(F.col("_near"), F.col("_near_n"), F.col("_wide"), COST_PRIOR_ORDERS)
+        ).drop("_wide", "_wide_n", "_near", "_near_n")
+
+    o = of_peers(o, "total_cost", "_peers")
+    o = o.withColumn("_ratio", F.when(F.col("_peers") > 0, F.col("total_cost") / F.col("_peers")))
+    o = _with_median(o, "_ratio", ["dealer_id"], "_dealer")
+    dealer = _shrunk(F.col("_dealer"), F.col("_dealer_n"), F.lit(1.0), COST_PRIOR_ORDERS)
+    o = o.withColumn("expected_cost", F.col("_peers") * dealer)
+    o = of_peers(o.withColumn("_off", F.abs(F.col("total_cost") - F.col("expected_cost"))), "_off", "usual_distance")
     i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["order_id", "total_price"]).groupBy("order_id").agg(F.sum("total_price").alias("items_total"))
-    j = dev.join(mad, peers, "left").join(i, "order_id", "left")
-    scale = F.greatest(F.col("peer_mad") * 1.4826, F.lit(1.0))
-    z = F.when(F.col("peers") >= MIN_PEERS, (F.col("total_cost") - F.col("peer_median")) / scale)
+    j = o.join(i, "order_id", "left")
+    # 1.4826 median distances make one standard deviation where costs are normally distributed.
+    z = (F.col("total_cost") - F.col("expected_cost")) / F.greatest(F.col("usual_distance") * 1.4826, F.lit(1.0))
     reasons = without_nulls(
         F.array(
             F.when(F.abs(z) > ANOMALY_Z, F.lit("unusual_for_peers")),
@@ -220,8 +248,8 @@ def cost_anomaly_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
         )
     )
     return j.select(
-        "order_id", "dealer_id", "service_type", "brand", "model", "total_cost", "peer_median",
-        F.col("peer_mad"), "items_total", z.alias("robust_z"), reasons.alias("reasons"),
+        "order_id", "dealer_id", "service_type", "brand", "model", "total_cost", "expected_cost",
+        "usual_distance", "items_total", z.alias("robust_z"), reasons.alias("reasons"),
         (F.size(reasons) > 0).alias("is_anomaly"),
     )
 
@@ -298,32 +326,34 @@ INDONESIAN_STOP_WORDS = [
     "oleh", "sebagai", "telah", "agak", "kadang", "terjadi", "sering", "mobil", "kendaraan", "saya",
 ]
 TOPICS = 8
-VOCABULARY = 2_000
+# Words of a description that its component counts as; it links descriptions of different languages.
+COMPONENT_WORDS = 5
 
 
 def defect_topics(claims: DataFrame, k: int = TOPICS, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Group claim defect descriptions into ``k`` themes with LDA over word counts.
 
     Text is lower-cased and split on non-letters (accents kept), English and
-    Indonesian function words removed. Returns (per-claim topic and weight, per-topic
+    Indonesian function words removed, the claim's component added. Returns (per-claim topic and weight, per-topic
     top terms).
     """
-    c = dedupe_table(claims, K.WARRANTY_CLAIMS, ["defect_description"]).where(
+    c = dedupe_table(claims, K.WARRANTY_CLAIMS, ["defect_description", "component"]).where(
         F.col("defect_description").isNotNull()
     )
-    text = c.select("claim_id", F.lower(F.trim("defect_description")).alias("text"))
-    tok = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", minTokenLength=3)
+    component = F.repeat(F.concat(F.lit(" "), F.col("component")), F.lit(COMPONENT_WORDS))
+    text = c.select("claim_id", F.lower(F.concat_ws("", "defect_description", component)).alias("text"))
+    tok = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+")
     stops = StopWordsRemover.loadDefaultStopWords("english") + INDONESIAN_STOP_WORDS
     rm = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stops)
-    cv = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY, minDF=2.0)
-    lda = LDA(k=k, maxIter=30, seed=seed, featuresCol="counts", topicDistributionCol="mix", optimizer="online")
+    words = rm.transform(tok.transform(text)).select(F.explode("terms")).distinct().count()
+    cv = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=max(words, 1))
+    lda = LDA(k=k, maxIter=30, seed=seed, featuresCol="counts", topicDistributionCol="mix", optimizer="online",
+              subsamplingRate=1.0)
     model = Pipeline(stages=[tok, rm, cv, lda]).fit(text)
     vocab = model.stages[2].vocabulary
-    topics = model.stages[3].describeTopics(6)
-    vocab_col = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
-    topic_terms = topics.select(
-        F.col("topic").cast("int").alias("topic"),
-        F.transform("termIndices", lambda i: vocab_col[i]).alias("top_terms"),
+    topics = model.stages[3].describeTopics(6).collect()
+    topic_terms = claims.sparkSession.createDataFrame(
+        [(t["topic"], [vocab[i] for i in t["termIndices"]]) for t in topics], "topic int, top_terms array<string>"
     )
     mix = vector_to_array(F.col("mix"))
     scored = model.transform(text).select("claim_id", mix.alias("_mix"))

@@ -10,6 +10,8 @@ body, and other partitions go on.
 
 Options:
   ``base_url``      prefix of every endpoint (HTTP transport only)
+  ``headers``       JSON object of request headers, such as a token (HTTP transport only)
+  ``params``        JSON object of query parameters sent with every request (HTTP transport only)
   ``requests``      JSON list of ``{"endpoint", "date", "page"}`` objects
   ``transport``     ``http`` (default: a GET with ``date`` and ``page`` parameters),
                     ``replay`` (answers from landed calls, see ``replay_landed``), or
@@ -22,6 +24,7 @@ http_status of the deciding attempt, and body.
 
 from __future__ import annotations
 
+import http.client
 import importlib
 import json
 import sys
@@ -44,19 +47,23 @@ DEFAULTS = {"timeout": "30", "delay": "0.5", "max_retries": "3", "retry_delay":
 
 
 def http_get(url: str, endpoint: str, date, page, attempt: int, options: dict) -> tuple[int | None, str | None]:
-    """GET ``url + endpoint`` with ``date`` and ``page`` query parameters."""
-    params = {}
+    """GET ``url + endpoint`` with ``date`` and ``page`` query parameters.
+
+    An answer that breaks off or is not UTF-8 counts as none, like a timeout.
+    """
+    params = json.loads(options.get("params", "{}"))
     if date:
         params["date"] = date
     if page is not None:
         params["page"] = str(page)
     full = url.rstrip("/") + endpoint + (("?" + urllib.parse.urlencode(params)) if params else "")
+    request = urllib.request.Request(full, headers=json.loads(options.get("headers", "{}")))
     try:
-        with urllib.request.urlopen(full, timeout=float(options.get("timeout", DEFAULTS["timeout"]))) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
+        with urllib.request.urlopen(request, timeout=float(options.get("timeout", DEFAULTS["timeout"]))) as resp:
+            return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as e:
         return e.code, None
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (OSError, http.client.HTTPException, UnicodeDecodeError):
         return None, None
 
 
