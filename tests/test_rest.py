@@ -1,4 +1,4 @@
-"""The REST source: one partition per request, retries, exhausted requests."""
+"""The REST source: retries, exhausted requests, and the way from the API into the tables."""
 
 from __future__ import annotations
 
@@ -8,41 +8,47 @@ import io
 import json
 import urllib.request
 
-from tollgate.session import fresh_dir
-from tollgate.sources.rest import http_get, read_rest
+from tollgate import contracts as K
+from tollgate.jobs.common import scratch_store
+from tollgate.plans import loads
+from tollgate.sources.rest import HttpGet, fetch_calls
 
-SCHEMA = (
-    "call_id bigint, request_id bigint, endpoint string, logical_date date, page int, attempt int, "
-    "requested_at timestamp, http_status int, elapsed_ms bigint, body string"
-)
-T0 = dt.datetime(2024, 7, 1, 18, tzinfo=dt.UTC)
+DAY = dt.date(2024, 7, 1)
+RUN_AT = dt.datetime(2024, 7, 1, 18, tzinfo=dt.UTC)
 
 
-def test_replayed_requests_retry_and_give_up(spark):
-    d = dt.date(2024, 7, 1)
-    ok = json.dumps({"results": [{"sale_id": "S1"}]})
-    # Made-up landed answers: a timeout then success; three failures; a cut-off body then success.
-    rows = [
-        (1, 1, "/sales-orders", d, 1, 1, T0, None, 30000, None),
-        (2, 1, "/sales-orders", d, 1, 2, T0, 200, 5, ok),
-        (3, 2, "/warranty-claims", d, 1, 1, T0, 500, 5, None),
-        (4, 2, "/warranty-claims", d, 1, 2, T0, 502, 5, "Bad Gateway"),
-        (5, 2, "/warranty-claims", d, 1, 3, T0, 503, 5, None),
-        (6, 3, "/service-orders", d, 1, 1, T0, 200, 5, '{"results": [{"ord'),
-        (7, 3, "/service-orders", d, 1, 2, T0, 200, 5, ok),
-    ]
-    path = fresh_dir(spark, "replay")
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(path)
-    reqs = [{"endpoint": e, "date": d.isoformat(), "page": 1} for e in ("/sales-orders", "/warranty-claims", "/service-orders")]
-    got = {r["endpoint"]: r for r in read_rest(spark, reqs, transport="replay", replay_path=path, delay=0,
-                                                retry_delay=0, max_retries=3).collect()}
-    assert (got["/sales-orders"]["status"], got["/sales-orders"]["attempts"]) == ("ok", 2)
-    assert json.loads(got["/sales-orders"]["body"]) == {"results": [{"sale_id": "S1"}]}
-    assert (got["/warranty-claims"]["status"], got["/warranty-claims"]["attempts"], got["/warranty-claims"]["body"]) == (
-        "failed", 3, None
+def test_requests_are_retried_landed_and_loaded(spark):
+    # Made-up parts and answers: a timeout, then success; three failures; a cut-off body, then success.
+    part = {c.name: None for c in K.SPARE_PARTS.record_columns} | {
+        c.name: {"string": "x", "date": "2024-07-01"}.get(c.dtype.simpleString(), 1)
+        for c in K.SPARE_PARTS.record_columns if c.required
+    }
+    good = json.dumps({"results": [part, {"part_number": 5}]})
+    answers = {
+        1: [(None, None), (200, good)],
+        2: [(500, None), (502, "Bad Gateway"), (503, None)],
+        3: [(200, good[:20]), (200, good)],
+    }
+    requests = spark.createDataFrame(
+        [("/spare-parts", DAY, page) for page in (1, 2, 3, 3)], "endpoint string, logical_date date, page int"
     )
-    assert (got["/service-orders"]["status"], got["/service-orders"]["attempts"]) == ("ok", 2)
-    assert got["/sales-orders"]["logical_date"] == d
+    fetched = fetch_calls(
+        requests, lambda request, attempt: answers[request["page"]][attempt - 1], RUN_AT, 2, delay=0, retry_delay=0
+    )
+    rows = fetched.collect()
+    got = sorted((r["page"], r["attempt"], r["http_status"], r["body"]) for r in rows if r["http_status"])
+    assert got == sorted((p, n, *a) for p, some in answers.items() for n, a in enumerate(some, 1) if a[0])
+    assert len(rows) == len({r["call_id"] for r in rows}) == 7 and len({r["request_id"] for r in rows}) == 3
+    assert {r["call_id"] for r in fetched.collect()} == {r["call_id"] for r in rows}
+
+    # A page that failed for good leaves the snapshot incomplete; without it, it loads.
+    store = scratch_store(spark, "api")
+    for pages, loaded in (("page > 0", 0), ("page <> 2", 2)):
+        landing = f"{store.root}/{loaded}"
+        result = loads.fetch_and_load(store, fetched.where(pages), landing, DAY, RUN_AT, [K.SPARE_PARTS])[0]
+        assert (result.rows_fetched, result.rows_loaded, result.rows_rejected) == (2 * loaded, loaded, loaded)
+    assert store.row_count("spare_parts") == 2
+    assert loads.batch_sizes(spark, [result]).collect() == [("spare_parts", 4, 2, 2)]
 
 
 def test_get_sends_headers_and_survives_broken_answers(monkeypatch):
@@ -61,8 +67,8 @@ def test_get_sends_headers_and_survives_broken_answers(monkeypatch):
         return answers.pop(0)
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    options = {"headers": '{"Authorization": "Bearer example"}', "params": '{"region": "west"}'}
-    got = [http_get("http://api.example", "/vehicles", "2024-07-01", 2, n, options) for n in (1, 2, 3)]
-    assert got == [(200, "{}"), (None, None), (None, None)]
+    get = HttpGet("http://api.example", {"Authorization": "Bearer example"}, {"region": "west"})
+    request = {"endpoint": "/vehicles", "logical_date": DAY, "page": 2}
+    assert [get(request, n) for n in (1, 2, 3)] == [(200, "{}"), (None, None), (None, None)]
     assert seen[0].full_url == "http://api.example/vehicles?region=west&date=2024-07-01&page=2"
     assert seen[0].get_header("Authorization") == "Bearer example"

@@ -6,8 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tollgate import contracts as K
-from tollgate.jobs.common import landed_calls, seeded_store
+from tollgate.jobs.common import landed_calls, seeded_store, stored
 from tollgate.operators.sinks import TableStore
 from tollgate.session import fresh_dir
 from tollgate.streaming import landing as S
@@ -42,21 +41,45 @@ def test_monitors_do_not_depend_on_batches(spark, sf0001):
         assert a == b and len(a) > 0
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def test_incremental_load_is_exactly_once(spark, sf0001):
-    split = _split_landing(spark, sf0001, 4)
-    names = [t.name for t in K.ALL_TABLES]
-
-    def run(landing, per_trigger):
-        store = seeded_store(spark, sf0001, "inc", names)
-        S.incremental_load(spark, store, landing, f"{store.root}/_ckpt", per_trigger)
-        counts = sorted(map(tuple, S.incremental_counts(spark, store, landing).collect()), key=str)
-        orders = S.incremental_table(store, K.SERVICE_ORDERS)
-        S.incremental_load(spark, store, landing, f"{store.root}/_ckpt", per_trigger)
-        assert S.incremental_table(store, K.SERVICE_ORDERS).count() == orders.count()
-        return counts, orders.drop("ingested_at").orderBy(*orders.drop("ingested_at").columns).collect()
-
-    a = run(split, 1)
-    b = run(f"{sf0001}/api_calls.parquet", None)
-    assert a[0] == b[0]
-    assert a[1] == b[1]
-    assert any(r[2] > 0 for r in a[0])
+    """The table itself holds the landed rows, however they are split, and a repeated batch adds none."""
+    tables = ["vehicles", "service_orders"]
+    calls = landed_calls(spark, sf0001).where(F.col("endpoint").isin("/vehicles", "/service-orders"))
+    folder = fresh_dir(spark, "landing")
+    calls.repartition(3, "logical_date").write.parquet(folder)
+
+    def state(store):
+        return [_rows(S.incremental_counts(store)), *[_rows(store.read(t)) for t in tables]]
+
+    split = seeded_store(spark, sf0001, "inc", tables)
+    before = split.read("service_orders").count()
+    S.incremental_load(spark, split, folder, f"{split.root}/_ckpt", 1)
+    whole = seeded_store(spark, sf0001, "inc", tables)
+    S.load_batch(whole, folder, calls, 0)
+    first, reports = state(whole), _rows(whole.read(S.CHECK_REPORTS))
+    assert first == state(split)
+
+    loaded = {t: sum(r[2] for r in first[0] if r[0] == t) for t in tables}
+    assert loaded["service_orders"] > 0 and len(first[2]) == before + loaded["service_orders"]
+    assert loaded["vehicles"] == len(first[1]) > 0
+    assert whole.query("SELECT count(*) AS n FROM {service_orders}").first()["n"] == len(first[2])
+
+    S.load_batch(whole, folder, calls, 0)
+    assert state(whole) == first and _rows(whole.read(S.CHECK_REPORTS)) == reports
+
+
+def test_writes_to_an_extended_table_reach_its_readers(spark, sf0001):
+    store = seeded_store(spark, sf0001, "extended", ["service_orders"])
+    orders = stored(spark, sf0001, "service_orders")
+    n = orders.count()
+    store.write(orders.limit(5), "more")
+    for _ in range(2):
+        store.extend("service_orders", "more")
+        assert store.read("service_orders").count() == n + 5
+    result = store.write(orders.limit(3), "service_orders", "APPEND", ["order_date"])
+    assert (result.table_name, result.rows_written) == ("service_orders", 3)
+    assert store.read("service_orders").count() == n + 8

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgate.contracts import BY_NAME
 from tollgate.operators.sinks import TableStore
 from tollgate.session import fresh_dir, read_table
+from tollgate.sources.landing import accept_repeated_keys
 
 # Default dates of the entry points; library functions take dates as arguments.
 # The stored history ends on CHECK_DATE; landed calls cover the run dates after it.
@@ -39,7 +40,7 @@ def stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def landed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed calls; an object that repeats a key is read with the last of its values."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_keys(spark)
     return read_table(spark, data_dir, "api_calls")
 
 

@@ -173,6 +173,13 @@ def ingest_warranty_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, K.WARRANTY_CLAIMS)
 
 
+def load_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records fetched, loaded and rejected when one landed day is loaded into empty tables."""
+    store, calls = scratch_store(spark, "sizes"), landed_calls(spark, data_dir)
+    results = [loads.ingest(store, calls, spec, RUN_DATE, run_instant(RUN_DATE)) for spec in K.ALL_TABLES]
+    return loads.batch_sizes(spark, results)
+
+
 def load_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one landed day of service orders, then its suite over the table as loaded."""
     store = seeded_store(spark, data_dir, "load_check", [K.SERVICE_ORDERS.name])
@@ -268,28 +275,3 @@ def sql_query(spark: SparkSession, data_dir: str, sql: str = ORDERS_PER_STATUS_S
     for t in K.ALL_TABLES:
         store.register(t.name, f"{data_dir.rstrip('/')}/{t.name}.parquet")
     return store.query(sql)
-
-
-def source_rest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every landed (endpoint, date, page) request again through the REST source.
-
-    The transport replays the landed responses attempt by attempt, with no pauses,
-    so the fetch runs on executors exactly as it would against the live API.
-    """
-    from tollgate.sources.rest import read_rest
-
-    path = f"{data_dir.rstrip('/')}/api_calls.parquet"
-    keys = landed_calls(spark, data_dir).select("endpoint", "logical_date", "page").distinct().collect()
-    requests = [
-        {"endpoint": r["endpoint"], "date": r["logical_date"].isoformat(), "page": r["page"]}
-        for r in sorted(keys, key=lambda r: (r["endpoint"], r["logical_date"], r["page"]))
-    ]
-    return read_rest(
-        spark,
-        requests,
-        transport="replay",
-        replay_path=path,
-        delay=0,
-        retry_delay=0,
-        max_retries=3,
-    )

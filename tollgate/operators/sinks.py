@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import Formatter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 from tollgate.contracts import BY_NAME, TableSpec
 
 MODES = ("APPEND", "TRUNCATE", "EMPTY")
+# The table behind a view that shows further rows, see ``TableStore.extend``.
+STORED_SUFFIX = "_stored"
 
 
 class WriteRefused(RuntimeError):
@@ -131,6 +133,8 @@ class TableStore:
                 # Nothing to load is never an error, whatever the mode.
                 return WriteResult(name, mode, 0, False, True)
             raise WriteRefused(f"{self.database}.{name} already holds rows; mode EMPTY writes nothing")
+        if self.exists(name + STORED_SUFFIX):
+            return replace(self.write(batch, name + STORED_SUFFIX, mode, partition_by), table_name=name)
         if mode == "TRUNCATE" and exists:
             return self._replace(batch, name, parts)
         # Appends and first writes: refuse to create or touch anything for an empty batch.
@@ -214,6 +218,8 @@ class TableStore:
         nothing). ``batch`` should be cheap to re-read (checkpointed): it is counted
         per value before it is written. Returns the rows written per value's text.
         """
+        if self.exists(name + STORED_SUFFIX):
+            return self.replace_partitions(batch, name + STORED_SUFFIX, column, values, clear_when_empty)
         values = list(dict.fromkeys(values))
         rows = batch.where(F.col(column).isin(*values))
         # Keyed by the value's text, so a date and its ISO string name the same partition.
@@ -250,6 +256,31 @@ class TableStore:
         self.spark.sql(f"REFRESH TABLE {table}")
         return counts
 
+    def extend(self, name: str, part: str) -> None:
+        """Let every reader of table ``name`` see the rows of table ``part`` as well.
+
+        A view takes the name. The table is kept as ``<name>_stored``, which is where writes
+        to ``name`` go from then on; an absent table starts empty. Repeating the call changes
+        nothing, and completes one that was interrupted.
+        """
+        stored = name + STORED_SUFFIX
+        columns = BY_NAME[name].column_names
+        if not self.exists(stored):
+            if self.exists(name):
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(stored)}")
+            else:
+                date = BY_NAME[name].date_column
+                none = self.spark.table(self.qualified(part)).select(*columns).where(F.lit(False))
+                none.write.partitionBy(*[date] if date else []).option("path", self._fresh_path(stored)).saveAsTable(
+                    self.qualified(stored)
+                )
+        if not self.exists(name):
+            listed = ", ".join(f"`{c}`" for c in columns)
+            self.spark.sql(
+                f"CREATE VIEW {self.qualified(name)} AS SELECT {listed} FROM {self.qualified(stored)} "
+                f"UNION ALL SELECT {listed} FROM {self.qualified(part)}"
+            )
+
     def register(self, name: str, path: str) -> None:
         """Register existing Parquet data at ``path`` as table ``name`` without copying it.
 

@@ -5,14 +5,16 @@ decides the endpoint, the write mode, the date column and the checks.
 
 Per load: the chosen landed pages are exploded and typed on the executors, the
 conformed batch is checkpointed once (so both outputs, and any retried task, see
-the same rows), rejected records go to ``<table>_quarantine`` with their reasons, and valid records are stamped with one run instant and written. Checks
-then read the whole stored table as loaded.
+the same rows), rejected records go to ``<table>_quarantine`` with their reasons, and valid
+records are stamped with one run instant and written. Checks then read the whole stored
+table as loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +127,29 @@ def ingest(
     return LoadResult(spec.name, fetched, res.rows_written, rejected, res)
 
 
+def fetch_and_load(
+    store: TableStore,
+    fetched: DataFrame,
+    landing: str,
+    logical_date: dt.date,
+    run_at: dt.datetime,
+    tables: Iterable[TableSpec] = ALL_TABLES,
+) -> list[LoadResult]:
+    """Add calls fetched from the API to the landing folder, then load ``tables`` from there.
+
+    ``fetched`` (see :func:`tollgate.sources.rest.fetch_calls`) is run once, by the write.
+    """
+    fetched.write.mode("append").parquet(landing)
+    calls = L.read_calls(store.spark, landing)
+    return [ingest(store, calls, spec, logical_date, run_at) for spec in tables]
+
+
+def batch_sizes(spark: SparkSession, results: Iterable[LoadResult]) -> DataFrame:
+    """Records fetched, loaded and rejected by each load."""
+    rows = [(r.table_name, r.rows_fetched, r.rows_loaded, r.rows_rejected) for r in results]
+    return spark.createDataFrame(rows, "table_name string, rows_fetched bigint, rows_loaded bigint, rows_rejected bigint")
+
+
 def check_table(store: TableStore, spec: TableSpec, logical_date: dt.date | None) -> DataFrame:
     """The table's configured suite over the whole stored table; no rows when it is absent."""
     if not store.exists(spec.name):

@@ -10,19 +10,24 @@ Every attempt of every request lands as one row (``call_id``, ``request_id``,
 2. The chosen attempts (one narrow row per page) are checkpointed, sized, and joined
    back to the landed rows, broadcast when the bound holds. Bodies are parsed once
    more, as VARIANT, and their ``results`` arrays exploded on the executors that read
-   them. No body is ever shuffled or passes through the driver.
+   them. Only the bodies of calls that landed more than once are shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.sizing import broadcast_if_small
 from tollgate.session import cut_lineage
 
+CALLS_SCHEMA = (
+    "call_id bigint, request_id bigint, endpoint string, logical_date date, page int, attempt int, "
+    "requested_at timestamp, http_status int, elapsed_ms bigint, body string"
+)
+
 # A request counts at most this many attempts, taken in attempt order.
 MAX_ATTEMPTS = 3
 
@@ -41,6 +46,17 @@ OUTCOME_COLUMNS = [
 EXTRACT_COLUMNS = ["endpoint", "logical_date", "page", "request_id", "position", "record", "bad_envelope"]
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Read an object that repeats a key with the last of its values, instead of refusing it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def read_calls(spark: SparkSession, landing: str, pattern: str = "*.parquet") -> DataFrame:
+    """Every call landed so far in the folder ``landing``."""
+    accept_repeated_keys(spark)
+    return spark.read.schema(CALLS_SCHEMA).option("pathGlobFilter", pattern).parquet(landing)
+
+
 def _date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
@@ -60,9 +76,12 @@ def attempt_succeeded() -> Column:
     return F.coalesce((F.col("http_status") == 200) & only, F.lit(False))
 
 
-def resolved_requests(calls: DataFrame) -> DataFrame:
-    """One row per request, with the outcome columns plus the winning ``call_id``."""
-    meta = calls.select(
+def judged_calls(calls: DataFrame) -> DataFrame:
+    """The narrow columns of each attempt and ``ok``, whether it succeeded.
+
+    This reads every body; a job that needs the verdicts again can store these rows.
+    """
+    return calls.select(
         "call_id",
         "request_id",
         "endpoint",
@@ -73,11 +92,20 @@ def resolved_requests(calls: DataFrame) -> DataFrame:
         "http_status",
         attempt_succeeded().alias("ok"),
     )
+
+
+def resolved_requests(calls: DataFrame) -> DataFrame:
+    """One row per request, with the outcome columns plus the winning ``call_id``."""
+    return resolve(judged_calls(calls))
+
+
+def resolve(judged: DataFrame) -> DataFrame:
+    """:func:`resolved_requests` from the rows of :func:`judged_calls`."""
     # One shuffle on request_id serves the de-duplication, the window and the aggregate:
     # each of them only needs all attempts of a request in one partition. A call landed
     # more than once counts once; its number of copies is kept for the body read.
     meta = (
-        meta.repartition("request_id")
+        judged.repartition("request_id")
         .groupBy("request_id", "call_id")
         .agg(
             *[F.any_value(c).alias(c) for c in ("endpoint", "logical_date", "page", "attempt", "requested_at",
@@ -190,12 +218,15 @@ def page_elements(calls: DataFrame, requests: DataFrame) -> DataFrame:
             F.col("success_copies").alias("_copies"),
         ).where(F.col("call_id").isNotNull())
     )
-    keys = broadcast_if_small(keys)
-    joined = calls.select("call_id", "body").join(keys, "call_id")
-    # Calls landed more than once (rare) are reduced to one copy; only their bodies move.
-    bodies = joined.where(F.col("_copies") == 1).unionByName(
-        joined.where(F.col("_copies") > 1).dropDuplicates(["call_id"])
-    ).drop("_copies")
+    repeated = not keys.where(F.col("_copies") > 1).isEmpty()
+    bodies = calls.select("call_id", "body").join(broadcast_if_small(keys), "call_id")
+    if repeated:
+        # Calls landed more than once are reduced to one copy. Only their bodies move, at the
+        # price of a second scan, which is left out where there are none.
+        bodies = bodies.where(F.col("_copies") == 1).unionByName(
+            bodies.where(F.col("_copies") > 1).dropDuplicates(["call_id"])
+        )
+    bodies = bodies.drop("_copies")
     v = F.expr("try_parse_json(body)")
     parsed = bodies.select("*", v.alias("_v")).drop("body")
     shape = F.expr("schema_of_variant(_v)")

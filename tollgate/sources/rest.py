@@ -1,185 +1,118 @@
-"""A REST JSON source that fetches on cluster tasks: one input partition per request.
-
-``spark.read.format("tollgate_rest")`` plans one partition per (endpoint, date,
-page) request, so requests run in parallel on executors and their bodies never
-pass through the driver. Each partition retries a failed attempt (any non-200
-status, a transport error, or a body that is not JSON) up to ``max_retries``
-attempts in all, pausing ``retry_delay`` seconds between attempts and ``delay``
-after a success. An exhausted request gives one row with status ``failed`` and no
-body, and other partitions go on.
-
-Options:
-  ``base_url``      prefix of every endpoint (HTTP transport only)
-  ``headers``       JSON object of request headers, such as a token (HTTP transport only)
-  ``params``        JSON object of query parameters sent with every request (HTTP transport only)
-  ``requests``      JSON list of ``{"endpoint", "date", "page"}`` objects
-  ``transport``     ``http`` (default: a GET with ``date`` and ``page`` parameters),
-                    ``replay`` (answers from landed calls, see ``replay_landed``), or
-                    ``module:function`` taking (url, endpoint, date, page, attempt,
-                    options) and returning (status or None, body or None)
-  ``timeout``, ``delay``, ``max_retries``, ``retry_delay``
-Each output row: endpoint, logical_date, page, status ('ok' or 'failed'), attempts,
-http_status of the deciding attempt, and body.
+"""REST endpoints, fetched on cluster tasks into rows of the landing layout.
+
+The requests are rows of a DataFrame, so any number of them is spread over the tasks, and
+bodies never pass through the driver. Every attempt becomes one row, as
+:mod:`tollgate.sources.landing` reads them: write them to the landing folder before anything
+else uses them, since each further action would send the requests again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import http.client
-import importlib
 import json
-import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import StructType
+from tollgate.sources.landing import CALLS_SCHEMA, MAX_ATTEMPTS
 
-REST_SCHEMA = (
-    "endpoint string, logical_date date, page int, status string, attempts int, http_status int, body string"
-)
+Answer = tuple[int | None, str | None]
 
-DEFAULTS = {"timeout": "30", "delay": "0.5", "max_retries": "3", "retry_delay": "5.0"}
+_ARROW_TYPES = {
+    "bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "date": pa.date32(),
+    "timestamp": pa.timestamp("us", tz="UTC"),
+}
+_ARROW_SCHEMA = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (c.split() for c in CALLS_SCHEMA.split(", "))])
 
 
-def http_get(url: str, endpoint: str, date, page, attempt: int, options: dict) -> tuple[int | None, str | None]:
-    """GET ``url + endpoint`` with ``date`` and ``page`` query parameters.
+@dataclass(frozen=True)
+class HttpGet:
+    """GET ``base_url + endpoint`` with the request's ``date`` and ``page`` as parameters.
 
-    An answer that breaks off or is not UTF-8 counts as none, like a timeout.
+    ``headers`` (such as a token) and ``params`` go with every request. An answer that breaks
+    off, or is not UTF-8, counts as none, like a timeout.
     """
-    params = json.loads(options.get("params", "{}"))
-    if date:
-        params["date"] = date
-    if page is not None:
-        params["page"] = str(page)
-    full = url.rstrip("/") + endpoint + (("?" + urllib.parse.urlencode(params)) if params else "")
-    request = urllib.request.Request(full, headers=json.loads(options.get("headers", "{}")))
-    try:
-        with urllib.request.urlopen(request, timeout=float(options.get("timeout", DEFAULTS["timeout"]))) as resp:
-            return resp.status, resp.read().decode("utf-8")
-    except urllib.error.HTTPError as e:
-        return e.code, None
-    except (OSError, http.client.HTTPException, UnicodeDecodeError):
-        return None, None
 
+    base_url: str
+    headers: dict[str, str] = field(default_factory=dict)
+    params: dict[str, str] = field(default_factory=dict)
+    timeout: float = 30
 
-def _load_transport(spec: str | None):
-    """A transport by name: ``http`` (default), ``replay`` or ``module:function``."""
-    if not spec or spec == "http":
-        return http_get
-    if spec == "replay":
-        return replay_landed
-    module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)
+    def __call__(self, request: dict, attempt: int) -> Answer:
+        given = {"date": request["logical_date"], "page": request["page"]}
+        params = self.params | {k: str(v) for k, v in given.items() if v is not None}
+        url = self.base_url.rstrip("/") + request["endpoint"] + ("?" + urllib.parse.urlencode(params) if params else "")
+        try:
+            with urllib.request.urlopen(urllib.request.Request(url, headers=self.headers), timeout=self.timeout) as answer:
+                return answer.status, answer.read().decode("utf-8")
+        except urllib.error.HTTPError as e:
+            return e.code, None
+        except (OSError, http.client.HTTPException, UnicodeDecodeError):
+            return None, None
 
 
 def _is_json(body: str | None) -> bool:
-    if body is None:
-        return False
     try:
-        json.loads(body)
+        json.loads(body or "")
     except ValueError:
         return False
     return True
 
 
-class RequestPartition(InputPartition):
-    def __init__(self, endpoint: str, date: str | None, page: int | None):
-        super().__init__((endpoint, date, page))
-        self.endpoint, self.date, self.page = endpoint, date, page
-
-
-class RestReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = {**DEFAULTS, **options}
-
-    def partitions(self):
-        reqs = json.loads(self.options.get("requests", "[]"))
-        return [RequestPartition(r["endpoint"], r.get("date"), r.get("page")) for r in reqs]
-
-    def read(self, partition: RequestPartition) -> Iterator[tuple]:
-        import datetime as dt
-
-        transport = _load_transport(self.options.get("transport"))
-        max_retries = max(1, int(self.options["max_retries"]))
-        retry_delay = float(self.options["retry_delay"])
-        delay = float(self.options["delay"])
-        status, body, attempt = None, None, 0
-        for attempt in range(1, max_retries + 1):
-            status, body = transport(
-                self.options.get("base_url", ""), partition.endpoint, partition.date, partition.page, attempt, self.options
-            )
-            if status == 200 and _is_json(body):
-                if delay > 0:
-                    time.sleep(delay)
-                day = dt.date.fromisoformat(partition.date) if partition.date else None
-                yield (partition.endpoint, day, partition.page, "ok", attempt, status, body)
-                return
-            if attempt < max_retries and retry_delay > 0:
-                time.sleep(retry_delay)
-        day = dt.date.fromisoformat(partition.date) if partition.date else None
-        yield (partition.endpoint, day, partition.page, "failed", attempt, status, None)
-
-
-class RestDataSource(DataSource):
-    """Fetch REST endpoints from executors; register with ``spark.dataSource.register``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "tollgate_rest"
-
-    def schema(self) -> str:
-        return REST_SCHEMA
-
-    def reader(self, schema: StructType) -> RestReader:
-        return RestReader(dict(self.options))
-
-
-def read_rest(spark: SparkSession, requests: list[dict], **options) -> DataFrame:
-    """Fetch ``requests`` (endpoint, date, page) through the REST source."""
-    # Ship this module's code with the reader, so executors need not have it installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(RestDataSource)
-    reader = spark.read.format(RestDataSource.name()).option("requests", json.dumps(requests))
-    for k, v in options.items():
-        reader = reader.option(k, str(v))
-    return reader.load()
-
-
-# -- replaying landed responses -----------------------------------------------------------
-def replay_landed(url: str, endpoint: str, date, page, attempt: int, options: dict):
-    """Transport that answers from landed calls instead of the network.
-
-    ``options['replay_path']`` names the landed calls (Parquet). The ``attempt``-th
-    answer to the request fetched last for (endpoint, date, page) is returned, so a
-    replay sees the same failures and retries as the original run. Reads only that
-    request's rows (Parquet filters), on the executor running the partition.
+def _attempts(request: dict, get: Callable[[dict, int], Answer], delay: float, retry_delay: float) -> Iterator[dict]:
+    """One landing row per attempt, up to the first good answer."""
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        at, start = dt.datetime.now(dt.UTC), time.monotonic()
+        status, body = get(request, attempt)
+        yield {
+            **{c: request[c] for c in ("request_id", "endpoint", "logical_date", "page")},
+            "call_id": request["call_ids"][attempt - 1], "attempt": attempt, "requested_at": at, "http_status": status,
+            "elapsed_ms": int(1000 * (time.monotonic() - start)), "body": body,
+        }
+        if status == 200 and _is_json(body):
+            time.sleep(delay)
+            return
+        if attempt < MAX_ATTEMPTS:
+            time.sleep(retry_delay)
+
+
+def fetch_calls(
+    requests: DataFrame,
+    get: Callable[[dict, int], Answer],
+    run_at: dt.datetime,
+    parallel: int = 8,
+    delay: float = 0.5,
+    retry_delay: float = 5.0,
+) -> DataFrame:
+    """Fetch ``requests`` (endpoint, logical_date, page) and return every attempt as a landed call.
+
+    ``get`` takes a request's row and the attempt's number, and returns the HTTP status (null
+    after a timeout) and the body; see :class:`HttpGet`. Any answer but a 200 with a JSON body is
+    retried after ``retry_delay`` seconds, three attempts in all; requests that stay without a
+    good answer do not stop the others. ``parallel`` bounds the requests under way at a time.
+
+    Repeated requests are sent once. Ids follow from the request and ``run_at``, so a task that
+    runs again after an executor was lost lands the same calls, not further ones.
     """
-    import datetime as dt
-
-    import pyarrow.dataset as ds
-
-    data = ds.dataset(options["replay_path"], format="parquet")
-    flt = (ds.field("endpoint") == endpoint) & (ds.field("page") == int(page))
-    if date:
-        flt = flt & (ds.field("logical_date") == dt.date.fromisoformat(date))
-    rows = data.to_table(
-        filter=flt, columns=["request_id", "call_id", "attempt", "requested_at", "http_status", "body"]
-    ).to_pylist()
-    if not rows:
-        return 404, None
-    first_seen: dict[int, object] = {}
-    for r in rows:
-        t = r["requested_at"]
-        if r["request_id"] not in first_seen or t < first_seen[r["request_id"]]:
-            first_seen[r["request_id"]] = t
-    latest = max(first_seen, key=lambda rid: (first_seen[rid], rid))
-    answers = sorted((r for r in rows if r["request_id"] == latest), key=lambda r: (r["attempt"], r["call_id"]))
-    if attempt > len(answers):
-        return None, None
-    a = answers[attempt - 1]
-    return a["http_status"], a["body"]
+    key = ["endpoint", "logical_date", "page"]
+    typed = requests.withColumns({"logical_date": F.col("logical_date").cast("date"), "page": F.col("page").cast("int")})
+    named = F.to_json(F.struct(*key, F.lit(run_at).alias("run_at")))
+    numbered = typed.dropDuplicates(key).withColumn("request_id", F.xxhash64(named))
+    calls = F.array(*[F.xxhash64("request_id", F.lit(n)) for n in range(1, MAX_ATTEMPTS + 1)])
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                request = batch.slice(i, 1).to_pylist()[0]
+                yield pa.RecordBatch.from_pylist(list(_attempts(request, get, delay, retry_delay)), schema=_ARROW_SCHEMA)
+
+    spread = numbered.withColumn("call_ids", calls).repartition(parallel, "request_id")
+    return spread.mapInArrow(fetch, CALLS_SCHEMA)
