@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -39,3 +40,17 @@ def test_defect_topics_join_languages(spark):
     claims = claims.withColumn("ingested_at", F.current_timestamp())
     topics = {r["claim_id"]: r["topic"] for r in M.defect_topics(claims, k=2)[0].collect()}
     assert topics["C0"] == topics["C1"] != topics["C2"] == topics["C3"]
+
+
+def test_smoothed_demand_counts_weeks_without_orders(spark):
+    # Made-up demand of one part: six weeks, of which three have orders.
+    quantities = [4.0, 0.0, 0.0, 7.0, 1.0, 0.0]
+    weeks = [dt.date(2024, 1, 1) + dt.timedelta(weeks=n) for n in range(6)]
+    rows = [("D1", "P1", w, q) for w, q in zip(weeks, quantities) if q]
+    weekly = spark.createDataFrame(rows, "dealer_id string, part_number string, week_start date, quantity double")
+    level = quantities[0]
+    for q in quantities[1:]:
+        level += 0.3 * (q - level)
+    got = M.smoothed_demand(weekly, F.lit(weeks[-1]), 0.3).first()
+    assert abs(got["level"] - level) < 1e-9
+    assert (got["history_weeks"], got["recent_4wk_mean"]) == (6, 2.0)

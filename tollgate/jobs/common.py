@@ -55,3 +55,11 @@ def seeded_store(spark: SparkSession, data_dir: str, label: str, names: list[str
     for name in names:
         store.seed(name, stored(spark, data_dir, name))
     return store
+
+
+def registered_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
+    """A scratch store that shows the six stored tables where they are, for jobs that append nothing to them."""
+    store = scratch_store(spark, label)
+    for name in BY_NAME:
+        store.register(name, f"{data_dir.rstrip('/')}/{name}.parquet")
+    return store

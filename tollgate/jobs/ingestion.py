@@ -13,6 +13,7 @@ from tollgate.jobs.common import (
     RUN_DATE,
     SNAPSHOT_DATE,
     landed_calls,
+    registered_store,
     run_instant,
     scratch_store,
     seeded_store,
@@ -117,9 +118,10 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared columns of the six tables with the comments their stored tables keep."""
-    store = seeded_store(spark, data_dir, "comments", [t.name for t in K.ALL_TABLES])
+    store = scratch_store(spark, "comments")
     out = None
     for spec in K.ALL_TABLES:
+        store.create(spec)
         described = describe_columns(spark, store.qualified(spec.name)).select(
             "column_name", F.col("comment").alias("stored_comment")
         )
@@ -242,9 +244,7 @@ def write_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the six tables exists once loaded, plus names that do not."""
-    store = scratch_store(spark, "exists")
-    for t in K.ALL_TABLES:
-        store.register(t.name, f"{data_dir.rstrip('/')}/{t.name}.parquet")
+    store = registered_store(spark, data_dir, "exists")
     names = [f"{store.database}.{t.name}" for t in K.ALL_TABLES]
     names += [f"{store.database}.{K.VEHICLES.name.upper()}", f"{store.database}.dealers", "no_such_db.vehicles"]
     return catalog_table_exists(spark, names)
@@ -271,7 +271,4 @@ GROUP BY order_date, status
 
 def sql_query(spark: SparkSession, data_dir: str, sql: str = ORDERS_PER_STATUS_SQL) -> DataFrame:
     """Run the caller's SQL over the stored tables, named in braces, and return its rows."""
-    store = scratch_store(spark, "sql")
-    for t in K.ALL_TABLES:
-        store.register(t.name, f"{data_dir.rstrip('/')}/{t.name}.parquet")
-    return store.query(sql)
+    return registered_store(spark, data_dir, "sql").query(sql)

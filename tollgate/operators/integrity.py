@@ -94,25 +94,45 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _inline_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
+    """One output row for each of the structs ``rows`` of every row of ``df``."""
+    return df.select(F.inline(F.array(*rows)))
+
+
 def copied_column_mismatches(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per (child_table, child_column): child rows with a parent, and those whose value
-    differs null-safely from every parent row's value for the same key."""
-    parts = []
+    differs null-safely from every parent row's value for the same key.
+
+    All columns copied from one parent are compared in one join, of one row per parent key
+    with counted child rows, so repeated keys on either side multiply nothing.
+    """
+    groups: dict[tuple[str, str, str], list[tuple[str, str]]] = {}
     for child, col, parent, pcol, key in COPIED_COLUMNS:
-        c = tables[child].select(F.col(key).alias("_k"), F.col(col).alias("_v")).where(F.col("_k").isNotNull())
-        p = tables[parent].select(F.col(key).alias("_k"), F.col(pcol).cast(c.schema["_v"].dataType).alias("_pv"))
-        parent_keys = p.select("_k").distinct()
-        pairs = p.distinct().withColumn("_m", F.lit(True))
-        with_parent = c.join(parent_keys, "_k", "left_semi")
-        matched = with_parent.join(
-            pairs, (with_parent["_k"] == pairs["_k"]) & with_parent["_v"].eqNullSafe(pairs["_pv"]), "left"
-        )
-        agg = matched.agg(
-            F.count(F.lit(1)).alias("rows_compared"), F.count_if(F.col("_m").isNull()).alias("mismatches")
-        )
-        parts.append(
-            agg.select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), "rows_compared", "mismatches")
+        groups.setdefault((child, parent, key), []).append((col, pcol))
+    parts = []
+    for (child, parent, key), columns in groups.items():
+        types = tables[child].schema
+        known, agree = [], []
+        for i, (col, pcol) in enumerate(columns):
+            known += [
+                F.collect_set(F.col(pcol).cast(types[col].dataType)).alias(f"values{i}"),
+                F.bool_or(F.col(pcol).isNull()).alias(f"null{i}"),
+            ]
+            copy = F.col(f"copy{i}")
+            agree.append(F.when(copy.isNull(), F.col(f"null{i}")).otherwise(F.array_contains(f"values{i}", copy)))
+        present = F.col(key).isNotNull()
+        parents = tables[parent].where(present).groupBy(F.col(key).alias("key")).agg(*known)
+        copies = [F.col(col).alias(f"copy{i}") for i, (col, _) in enumerate(columns)]
+        counted = tables[child].where(present).groupBy(F.col(key).alias("key"), *copies).agg(F.count(F.lit(1)).alias("n"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        sums = counted.join(parents, "key").agg(
+            total("n").alias("compared"), *[total(F.when(~a, F.col("n"))).alias(f"off{i}") for i, a in enumerate(agree)]
         )
+        parts.append(_inline_rows(sums, [
+            F.struct(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
+                     F.col("compared").alias("rows_compared"), F.col(f"off{i}").alias("mismatches"))
+            for i, (col, _) in enumerate(columns)
+        ]))
     return _union(parts)
 
 
@@ -245,17 +265,16 @@ ENUM_COLUMNS = (
 
 def enum_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct value (NULL included) of every enumerated column, its row count and
-    whether it is accepted (exact match; NULL for the NULL value)."""
-    parts = []
+    whether it is accepted (exact match; NULL for the NULL value). One scan per table."""
+    by_table: dict[str, list[Column]] = {}
     for table, col, accepted in ENUM_COLUMNS:
-        counts = tables[table].groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(
-            counts.select(
-                F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                "value",
-                "rows",
-                F.when(F.col("value").isNotNull(), F.col("value").isin(*accepted)).alias("accepted"),
-            )
-        )
-    return _union(parts)
+        value = F.col(col)
+        by_table.setdefault(table, []).append(F.struct(
+            F.lit(col).alias("column_name"), value.alias("value"),
+            F.when(value.isNotNull(), value.isin(*accepted)).alias("accepted"),
+        ))
+    return _union([
+        _inline_rows(tables[table], values).groupBy("column_name", "value", "accepted").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(table).alias("table_name"), "column_name", "value", "rows", "accepted")
+        for table, values in by_table.items()
+    ])

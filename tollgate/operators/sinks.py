@@ -173,6 +173,7 @@ class TableStore:
             schema = self.spark.table(self.qualified(name)).schema
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
             self._create_external(name, schema, parts, path)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         else:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{_quote(path)}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
@@ -191,8 +192,6 @@ class TableStore:
             f"CREATE TABLE {self.qualified(name)} ({', '.join(cols)}) USING parquet"
             f"{part_clause} LOCATION '{_quote(path)}'"
         )
-        if parts:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
     def replace_partition(
         self, batch: DataFrame, name: str, column: str, value, clear_when_empty: bool = False
@@ -269,11 +268,7 @@ class TableStore:
             if self.exists(name):
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(stored)}")
             else:
-                date = BY_NAME[name].date_column
-                none = self.spark.table(self.qualified(part)).select(*columns).where(F.lit(False))
-                none.write.partitionBy(*[date] if date else []).option("path", self._fresh_path(stored)).saveAsTable(
-                    self.qualified(stored)
-                )
+                self.create(BY_NAME[name], stored)
         if not self.exists(name):
             listed = ", ".join(f"`{c}`" for c in columns)
             self.spark.sql(
@@ -281,10 +276,18 @@ class TableStore:
                 f"UNION ALL SELECT {listed} FROM {self.qualified(part)}"
             )
 
+    def create(self, spec: TableSpec, name: str | None = None) -> None:
+        """An empty table with the declared columns, their comments and partitions."""
+        schema = T.StructType([T.StructField(c.name, c.dtype, True, {"comment": c.comment}) for c in spec.columns])
+        parts = [spec.date_column] if spec.date_column else []
+        name = name or spec.name
+        self._create_external(name, schema, parts, self._fresh_path(name))
+
     def register(self, name: str, path: str) -> None:
         """Register existing Parquet data at ``path`` as table ``name`` without copying it.
 
-        For tables this store only reads; writes go to tables the store created.
+        For tables that this store reads, extends or replaces. Appends are for tables that it
+        created: here they would add files to ``path``.
         """
         self.spark.catalog.createTable(self.qualified(name), path=path, source="parquet")
 

@@ -261,25 +261,33 @@ FORECAST_WEEKS = 4
 
 
 def weekly_part_demand(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Quantity per (dealer_id, part_number, week_start) with every week of the series'
-    span present (missing weeks are 0). Labour lines are excluded."""
+    """Quantity per (dealer_id, part_number, week_start), for weeks with an order. Labour
+    lines are excluded."""
     i = dedupe_table(items, K.SERVICE_ORDER_ITEMS, ["order_id", "part_number", "order_date", "quantity"]).where(
         F.col("part_number").isNotNull() & (F.col("part_number") != K.LABOUR_PART_NUMBER)
         & F.col("order_date").isNotNull()
     )
     o = dedupe_table(orders, K.SERVICE_ORDERS, ["dealer_id"]).select("order_id", "dealer_id")
     week = F.date_trunc("week", F.col("order_date")).cast("date")
-    q = i.join(o, "order_id").groupBy("dealer_id", "part_number", week.alias("week_start")).agg(
-        F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("quantity")
+    return i.join(o, "order_id").groupBy("dealer_id", "part_number", week.alias("week_start")).agg(
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("double").alias("quantity")
     )
-    last_week = q.agg(F.max("week_start")).scalar()
-    span = q.groupBy("dealer_id", "part_number").agg(F.min("week_start").alias("_first"))
-    weeks = span.select(
-        "dealer_id", "part_number",
-        F.explode(F.sequence("_first", last_week, F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
-    )
-    return weeks.join(q, ["dealer_id", "part_number", "week_start"], "left").select(
-        "dealer_id", "part_number", "week_start", F.coalesce("quantity", F.lit(0)).cast("double").alias("quantity")
+
+
+def smoothed_demand(weekly: DataFrame, last: Column, alpha: float) -> DataFrame:
+    """Smoothed level of each (dealer, part) after the week ``last``.
+
+    The level begins at the first week's quantity and moves by ``alpha`` towards each later
+    week's. Written out, that is ``sum(alpha * (1 - alpha)^age * quantity)`` plus what is left
+    of the first week. Weeks without demand add nothing, so they need no rows.
+    """
+    w = weekly.withColumn("_last", last).withColumn("_age", (F.datediff("_last", "week_start") / 7).cast("int"))
+    decayed = F.pow(F.lit(1 - alpha), F.col("_age")) * F.col("quantity")
+    weeks = F.max("_age") + 1
+    return w.groupBy("dealer_id", "part_number", "_last").agg(
+        (alpha * F.sum(decayed) + (1 - alpha) * F.max_by(decayed, "_age")).alias("level"),
+        weeks.cast("bigint").alias("history_weeks"),
+        (F.sum(F.when(F.col("_age") < 4, F.col("quantity")).otherwise(0.0)) / F.least(weeks, F.lit(4))).alias("recent_4wk_mean"),
     )
 
 
@@ -287,24 +295,12 @@ def parts_demand_forecast(items: DataFrame, orders: DataFrame, alpha: float = SM
                           horizon: int = FORECAST_WEEKS) -> DataFrame:
     """Weekly demand forecast per (dealer, part) by simple exponential smoothing.
 
-    The smoothed level after the last week is the weighted sum
-    ``sum(alpha * (1 - alpha)^(age) * q)`` plus the first week's residual weight, an
-    ordinary grouped aggregate (no per-series loop). It is the forecast for each of
-    the next ``horizon`` weeks; history length and recent mean are given for context.
+    A series runs from its first order to the last week of all. See :func:`smoothed_demand`;
+    the level is the forecast for each of the next ``horizon`` weeks. History length and
+    recent mean are given for context.
     """
     weekly = weekly_part_demand(items, orders)
-    last = weekly.groupBy("dealer_id", "part_number").agg(
-        F.max("week_start").alias("_last"), F.min("week_start").alias("_first")
-    )
-    w = weekly.join(last, ["dealer_id", "part_number"])
-    age = (F.datediff("_last", "week_start") / 7).cast("int")
-    n = (F.datediff("_last", "_first") / 7).cast("int")
-    weight = F.when(age == n, F.pow(F.lit(1 - alpha), age)).otherwise(F.lit(alpha) * F.pow(F.lit(1 - alpha), age))
-    level = w.groupBy("dealer_id", "part_number", "_last").agg(
-        F.sum(weight * F.col("quantity")).alias("level"),
-        F.count(F.lit(1)).alias("history_weeks"),
-        F.avg(F.when(age < 4, F.col("quantity"))).alias("recent_4wk_mean"),
-    )
+    level = smoothed_demand(weekly, weekly.agg(F.max("week_start")).scalar(), alpha)
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
     return level.select("dealer_id", "part_number", "level", "history_weeks", "recent_4wk_mean", "_last",
                         ahead.alias("step")).select(
