@@ -108,6 +108,32 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert sum(r["predicted"] for r in clean) <= 0.02 * len(clean)
 
 
+@pytest.mark.parametrize("misspelled", [lambda w: w[:2] + "*" + w[3:], lambda w: w[:3] + w[2:] if len(w) > 4 else w[:1] + "1" + w[2:]])
+def test_misspelled_terms_of_held_out_documents(spark, data_root, misspelled):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels.where(~held)))
+    rows = docs.join(labels.where(held & (F.col("toxic") == 1)).select("doc_id"), "doc_id").select("doc_id", "text").collect()
+    changed = []
+    for r in rows:  # deliberately misspelled for this test
+        text, found = r["text"] or "", toxicity.hits([r["text"] or ""], model.automaton)
+        exact = sorted(((int(b), int(e)) for _, _, d, b, e in zip(*found, strict=True) if d == 0), reverse=True)
+        for b, e in exact:
+            text = text[:b] + misspelled(text[b:e]) + text[e:]
+        if exact:
+            changed.append((r["doc_id"], text))
+    scores = [r["score"] for r in toxicity.score(spark.createDataFrame(changed, "doc_id long, text string"), model).collect()]
+    assert len(scores) > 50 and sum(s >= 0.3 for s in scores) >= 0.85 * len(scores)
+
+
+def test_a_sign_inside_a_word_is_an_edit():
+    terms = ["villain", "oafs", "oaf"]  # mild words that stand for abuse in this test
+    text = "vi1lain vil.lain v1lla1n o*fs o-afs o*f the-villain vil lain"
+    found = toxicity.hits([text], toxicity.automaton(terms))
+    assert sorted((text[b:e], int(d)) for _, _, d, b, e in zip(*found, strict=True)) == [
+        ("o*fs", 1), ("vi1lain", 1), ("vil.lain", 1), ("villain", 0)]
+
+
 def test_quotation_counts_apart():
     text = 'He wrote "villain" there. You villain.'
     assert toxicity.quoted(text, 10, 17) and not toxicity.quoted("You villain.", 4, 11)

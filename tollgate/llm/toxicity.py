@@ -2,8 +2,9 @@
 
 Labelled texts yield terms (whole words and stems) that mark abuse. A trie of the terms,
 walked together with a Levenshtein automaton of one edit, becomes one transition table
-that reads all words of a batch side by side. A term in quotation counts apart from one
-that is used, and a logistic model turns both sums into a score.
+that reads all words of a batch side by side. A sign inside a word ("vi1lain") is an edit
+too. A term in quotation counts apart from one that is used, and a logistic model turns
+both sums into a score.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ from tollgate.session import cut_lineage
 
 MAX_TERMS = 200  # bounds the transition table, which travels with each task
 _MIN_STEM, _MAX_STEM, _MIN_FUZZY = 4, 9, 5
+_EDITED_SHARE = 0.5  # of a term's weight, for its misspellings, as long as no text shows what they mean
+_TRUST = 10  # texts with misspellings that count as much as this assumption
 _CONTEXT = 60  # characters on each side of a term
+_BLANK = np.array([chr(c).isspace() for c in range(0x3002)])  # the last one is no blank, nor is any later code point
+_SIGN = " "  # stands for any character that is no letter
 _QUOTES = "\"“”„«»‘’"
 # Verbs and nouns that announce somebody else's words.
 _REPORTING = re.compile(r"\b(said|says|called|calls|quote[sd]?|word|term|sagte|nannte|Wort|dijo|llamó|palabra|dit|appelé|mot)\b")
@@ -31,7 +36,7 @@ _REPORTING = re.compile(r"\b(said|says|called|calls|quote[sd]?|word|term|sagte|n
 
 @dataclass(frozen=True)
 class Automaton:
-    classes: np.ndarray  # code point -> column of moves; 0: no letter of any term
+    classes: np.ndarray  # letter -> column of moves; 0: no letter of any term; the last column is for signs
     moves: np.ndarray  # state x column -> state; state 0 is dead, 1 the start
     term: np.ndarray  # state -> term found if the word ends there, or -1
     edits: np.ndarray  # state -> edits of that term
@@ -42,13 +47,15 @@ class Automaton:
 class Model:
     automaton: Automaton
     weights: np.ndarray  # term x (exact, edited)
+    ordinary: frozenset[str]  # words that only look like misspelled terms
     coefficients: np.ndarray
 
 
 def automaton(terms: list[str]) -> Automaton:
     """Transition table of the trie of ``terms`` with one edit allowed; ``abc*`` is a stem.
 
-    Terms of fewer than five letters must match exactly.
+    Terms of fewer than five letters must match exactly, but those of four may have a sign
+    in place of a letter.
     """
     children: list[dict[str, int]] = [{}]
     ends: dict[int, list[tuple[int, bool]]] = {}
@@ -63,13 +70,17 @@ def automaton(terms: list[str]) -> Automaton:
     letters = sorted({ch for node in children for ch in node})
     length = [len(t.rstrip("*")) for t in terms]
 
+    def allowed(i: int, edits: int) -> bool:
+        """``edits`` is 2 if the one edit is a sign in place of a letter."""
+        return edits == 0 or length[i] >= (_MIN_FUZZY if edits == 1 else _MIN_STEM)
+
     def closed(places: set) -> frozenset:
         """With the places reached by leaving a letter out, and found stems marked as such."""
         for place in [p for p in places if len(p) == 2 and p[1] == 0]:
             places.update((child, 1) for child in children[place[0]].values())
         for place in [p for p in places if len(p) == 2]:
             for i, stem in ends.get(place[0], ()):
-                if stem and (place[1] == 0 or length[i] >= _MIN_FUZZY):
+                if stem and allowed(i, place[1]):
                     places.add((i, place[1], "found"))
         exact = [p for p in places if len(p) == 3 and p[1] == 0]
         return frozenset(exact[:1] or places)
@@ -85,14 +96,14 @@ def automaton(terms: list[str]) -> Automaton:
                 after.add((children[node][ch], edits))
             if edits == 0:
                 after.add((node, 1))
-                after.update((child, 1) for child in children[node].values())
+                after.update((child, 2 if ch == _SIGN else 1) for child in children[node].values())
         return closed(after)
 
     states = {frozenset(): 0, closed({(0, 0)}): 1}
     queue, moves = list(states), []
     for places in queue:  # grows while it is read
         row = []
-        for ch in ["", *letters]:
+        for ch in ["", *letters, _SIGN]:
             after = moved(places, ch) if places else places
             if after not in states:
                 states[after] = len(states)
@@ -103,13 +114,14 @@ def automaton(terms: list[str]) -> Automaton:
     for places in queue:
         hits = [(p[1], p[0]) for p in places if len(p) == 3]
         for node, edits in (p for p in places if len(p) == 2):
-            hits += [(edits, i) for i, stem in ends.get(node, ()) if edits == 0 or length[i] >= _MIN_FUZZY]
+            hits += [(edits, i) for i, _ in ends.get(node, ()) if allowed(i, edits)]
         found.append(min(hits, default=(0, -1)))
     classes = np.zeros(0x33481, np.int32)
     for k, ch in enumerate(letters):
         classes[ord(ch)] = k + 1
+    classes[0] = len(letters) + 1
     return Automaton(classes, np.array(moves, np.int32), np.array([i for _, i in found]),
-                     np.array([e for e, _ in found]), max(length, default=0) + 2)
+                     np.array([min(e, 1) for e, _ in found]), max(length, default=0) + 2)
 
 
 def hits(texts: list[str], auto: Automaton) -> tuple[np.ndarray, ...]:
@@ -117,6 +129,10 @@ def hits(texts: list[str], auto: Automaton) -> tuple[np.ndarray, ...]:
     points, starts = T.code_points(texts)
     letters = T.lower_letters(points)
     begin, end = T.runs(letters > 0)
+    # Runs of letters with one sign between them are also read as one word.
+    n_runs, first = len(begin), np.flatnonzero(begin[1:] == end[:-1] + 1)
+    first = first[~_BLANK[np.minimum(points[end[first]], len(_BLANK) - 1)]]
+    begin, end = np.concatenate([begin, begin[first]]), np.concatenate([end, end[first + 1]])
     state = np.ones(len(begin), np.int32)
     alive = np.arange(len(begin))
     for step in range(auto.steps):
@@ -124,7 +140,9 @@ def hits(texts: list[str], auto: Automaton) -> tuple[np.ndarray, ...]:
         after = auto.moves[state[alive], auto.classes[letters[begin[alive] + step]]]
         state[alive] = after
         alive = alive[after > 0]
-    at = np.flatnonzero(auto.term[state] >= 0)
+    found = auto.term[state] >= 0
+    found[n_runs:] &= ~(found[first] | found[first + 1])
+    at = np.flatnonzero(found)
     text = np.searchsorted(starts, begin[at], side="right") - 1
     return text, auto.term[state[at]], auto.edits[state[at]], begin[at] - starts[text], end[at] - starts[text]
 
@@ -136,11 +154,11 @@ def quoted(text: str, begin: int, end: int) -> bool:
     return marked or _REPORTING.search(before) is not None
 
 
-def _sums(texts: list[str], auto: Automaton, weights: np.ndarray) -> np.ndarray:
+def _sums(texts: list[str], auto: Automaton, weights: np.ndarray, ordinary: frozenset[str]) -> np.ndarray:
     """Per text the summed weights of terms used and of terms quoted."""
     out = np.zeros((len(texts), 2))
     for i, term, edits, b, e in zip(*(x.tolist() for x in hits(texts, auto)), strict=True):
-        if weights[term, edits] > 0:
+        if weights[term, edits] > 0 and not (edits and texts[i][b:e].lower() in ordinary):
             out[i, int(quoted(texts[i], b, e))] += weights[term, edits]
     return out
 
@@ -234,31 +252,45 @@ def fit(sample: DataFrame) -> Model:
     n_terms = max(int(auto.term.max()) + 1, 1)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, n_terms * 2), np.int64)
+        seen: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in T.slices(batches):
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            text, term, edits, _, _ = hits(T.texts_of(batch), auto)
-            once = np.unique(np.column_stack([text, term * 2 + edits]), axis=0)
-            np.add.at(total, (toxic[once[:, 0]], once[:, 1]), 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_terms * 2)), pa.array(total[0]), pa.array(total[1])],
-                                         names=["k", "good", "bad"])
-
-    seen = np.zeros((2, n_terms * 2))
-    for r in sample.mapInArrow(found, "k long, good long, bad long").groupBy("k").sum("good", "bad").collect():
-        seen[:, r[0]] = r[1], r[2]
-    rates = (seen + 0.5) / (np.array(n_labels)[:, None] + 1)
-    weights = np.maximum(np.log(rates[1] / rates[0]), 0).reshape(-1, 2) * (seen[1] >= 3).reshape(-1, 2)
+            texts, toxic = T.texts_of(batch), batch.column("toxic").to_pylist()
+            once = {(i, term, texts[i][b:e].lower() if edits else "")
+                    for i, term, edits, b, e in zip(*(x.tolist() for x in hits(texts, auto)), strict=True)}
+            for i, term, form in once:
+                seen[toxic[i]][term, form] += 1
+        keys = list(seen[0] | seen[1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.string()),
+             *[pa.array([seen[toxic][k] for k in keys], pa.int64()) for toxic in (0, 1)]],
+            names=["term", "form", "good", "bad"])
+
+    forms = (
+        sample.mapInArrow(found, "term long, form string, good long, bad long")
+        .groupBy("term", "form").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).collect()
+    )
+    # Words near a term that other texts have about as often are no misspellings of it.
+    ordinary = frozenset(r["form"] for r in forms if r["form"] and r["good"] + r["bad"] >= 3
+                         and r["bad"] * n_labels[0] <= 2 * r["good"] * n_labels[1])
+    seen = np.zeros((2, n_terms, 2))
+    for r in forms:
+        if r["form"] not in ordinary:
+            seen[:, r["term"], int(r["form"] != "")] += r["good"], r["bad"]
+    rates = (seen + 0.5) / (np.array(n_labels)[:, None, None] + 1)
+    weights = np.maximum(np.log(rates[1] / rates[0]), 0) * (seen[1] >= 3)
+    n_edited = seen[:, :, 1].sum(axis=0)
+    weights[:, 1] = (n_edited * weights[:, 1] + _TRUST * _EDITED_SHARE * weights[:, 0]) / (n_edited + _TRUST)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches):
-            sums = _sums(T.texts_of(batch), auto, weights)
+            sums = _sums(T.texts_of(batch), auto, weights, ordinary)
             yield pa.RecordBatch.from_arrays([pa.array(sums[:, 0]), pa.array(sums[:, 1]), batch.column("toxic")],
                                              names=["used", "quoted", "toxic"])
 
     rows = np.array([tuple(r) for r in sample.mapInArrow(summed, "used double, quoted double, toxic int").collect()])
     if not min(n_labels):
-        return Model(auto, weights, np.array([-30.0 if not n_labels[1] else 30.0, 0, 0, 0, 0]))
-    return Model(auto, weights, _logistic(_inputs(rows[:, :2]), rows[:, 2]))
+        return Model(auto, weights, ordinary, np.array([-30.0 if not n_labels[1] else 30.0, 0, 0, 0, 0]))
+    return Model(auto, weights, ordinary, _logistic(_inputs(rows[:, :2]), rows[:, 2]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -270,7 +302,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches):
-            sums = _sums(T.texts_of(batch), model.automaton, model.weights)
+            sums = _sums(T.texts_of(batch), model.automaton, model.weights, model.ordinary)
             p = 1 / (1 + np.exp(-np.clip(_inputs(sums) @ model.coefficients, -30, 30)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(p), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
