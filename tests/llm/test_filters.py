@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -116,7 +117,7 @@ def test_misspelled_terms_of_held_out_documents(spark, data_root, misspelled):
     rows = docs.join(labels.where(held & (F.col("toxic") == 1)).select("doc_id"), "doc_id").select("doc_id", "text").collect()
     changed = []
     for r in rows:  # deliberately misspelled for this test
-        text, found = r["text"] or "", toxicity.hits([r["text"] or ""], model.automaton)
+        text, found = r["text"] or "", toxicity.hits([r["text"] or ""], *model.automata)
         exact = sorted(((int(b), int(e)) for _, _, d, b, e in zip(*found, strict=True) if d == 0), reverse=True)
         for b, e in exact:
             text = text[:b] + misspelled(text[b:e]) + text[e:]
@@ -134,6 +135,16 @@ def test_a_sign_inside_a_word_is_an_edit():
         ("o*fs", 1), ("vi1lain", 1), ("vil.lain", 1), ("villain", 0)]
 
 
+def test_every_telling_term_is_learned(spark):
+    r = random.Random(1)
+    terms = ["oaf", *["".join(r.choice("bdfgklmnprstvz") + r.choice("aeiou") for _ in range(4)) for _ in range(300)]]  # invented words
+    toxic = [" ".join(terms[(i + j) % len(terms)] for j in range(40)) for i in range(len(terms))]
+    rows = [(t, 1) for t in toxic] + [(f"a calm text about the number {i}", 0) for i in range(len(terms))]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    alone = spark.createDataFrame([(i, f"a text with {t} in it") for i, t in enumerate(terms)], "doc_id long, text string")
+    assert [terms[r["doc_id"]] for r in toxicity.score(alone, model).collect() if r["used"] == 0] == []
+
+
 def test_quotation_counts_apart():
     text = 'He wrote "villain" there. You villain.'
     assert toxicity.quoted(text, 10, 17) and not toxicity.quoted("You villain.", 4, 11)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tollgate.llm import text_arrays as T
 from tollgate.session import cut_lineage
 
-MAX_TERMS = 200  # bounds the transition table, which travels with each task
+TABLE_TERMS = 200  # of one transition table; more terms take several
 _MIN_STEM, _MAX_STEM, _MIN_FUZZY = 4, 9, 5
 _EDITED_SHARE = 0.5  # of a term's weight, for its misspellings, as long as no text shows what they mean
 _TRUST = 10  # texts with misspellings that count as much as this assumption
@@ -45,17 +45,17 @@ class Automaton:
 
 @dataclass(frozen=True)
 class Model:
-    automaton: Automaton
+    automata: tuple[Automaton, ...]
     weights: np.ndarray  # term x (exact, edited)
     ordinary: frozenset[str]  # words that only look like misspelled terms
     coefficients: np.ndarray
 
 
-def automaton(terms: list[str]) -> Automaton:
+def automaton(terms: list[str], first: int = 0) -> Automaton:
     """Transition table of the trie of ``terms`` with one edit allowed; ``abc*`` is a stem.
 
     Terms of fewer than five letters must match exactly, but those of four may have a sign
-    in place of a letter.
+    in place of a letter. Terms are numbered from ``first``.
     """
     children: list[dict[str, int]] = [{}]
     ends: dict[int, list[tuple[int, bool]]] = {}
@@ -120,12 +120,15 @@ def automaton(terms: list[str]) -> Automaton:
     for k, ch in enumerate(letters):
         classes[ord(ch)] = k + 1
     classes[0] = len(letters) + 1
-    return Automaton(classes, np.array(moves, np.int32), np.array([i for _, i in found]),
+    return Automaton(classes, np.array(moves, np.int32), np.array([i + first if i >= 0 else -1 for _, i in found]),
                      np.array([min(e, 1) for e, _ in found]), max(length, default=0) + 2)
 
 
-def hits(texts: list[str], auto: Automaton) -> tuple[np.ndarray, ...]:
-    """Text, term, edits, and begin and end within the text, of each term found."""
+def hits(texts: list[str], *automata: Automaton) -> tuple[np.ndarray, ...]:
+    """Text, term, edits, and begin and end within the text, of each term found.
+
+    A word counts for one term: an exact one if there is any.
+    """
     points, starts = T.code_points(texts)
     letters = T.lower_letters(points)
     begin, end = T.runs(letters > 0)
@@ -133,18 +136,23 @@ def hits(texts: list[str], auto: Automaton) -> tuple[np.ndarray, ...]:
     n_runs, first = len(begin), np.flatnonzero(begin[1:] == end[:-1] + 1)
     first = first[~_BLANK[np.minimum(points[end[first]], len(_BLANK) - 1)]]
     begin, end = np.concatenate([begin, begin[first]]), np.concatenate([end, end[first + 1]])
-    state = np.ones(len(begin), np.int32)
-    alive = np.arange(len(begin))
-    for step in range(auto.steps):
-        alive = alive[begin[alive] + step < end[alive]]
-        after = auto.moves[state[alive], auto.classes[letters[begin[alive] + step]]]
-        state[alive] = after
-        alive = alive[after > 0]
-    found = auto.term[state] >= 0
+    term, edits = np.full(len(begin), -1), np.zeros(len(begin), np.int64)
+    for auto in automata:
+        state = np.ones(len(begin), np.int32)
+        alive = np.arange(len(begin))
+        for step in range(auto.steps):
+            alive = alive[begin[alive] + step < end[alive]]
+            after = auto.moves[state[alive], auto.classes[letters[begin[alive] + step]]]
+            state[alive] = after
+            alive = alive[after > 0]
+        at = np.flatnonzero(auto.term[state] >= 0)
+        at = at[(term[at] < 0) | (auto.edits[state[at]] < edits[at])]
+        term[at], edits[at] = auto.term[state[at]], auto.edits[state[at]]
+    found = term >= 0
     found[n_runs:] &= ~(found[first] | found[first + 1])
     at = np.flatnonzero(found)
     text = np.searchsorted(starts, begin[at], side="right") - 1
-    return text, auto.term[state[at]], auto.edits[state[at]], begin[at] - starts[text], end[at] - starts[text]
+    return text, term[at], edits[at], begin[at] - starts[text], end[at] - starts[text]
 
 
 def quoted(text: str, begin: int, end: int) -> bool:
@@ -154,10 +162,10 @@ def quoted(text: str, begin: int, end: int) -> bool:
     return marked or _REPORTING.search(before) is not None
 
 
-def _sums(texts: list[str], auto: Automaton, weights: np.ndarray, ordinary: frozenset[str]) -> np.ndarray:
+def _sums(texts: list[str], automata: tuple[Automaton, ...], weights: np.ndarray, ordinary: frozenset[str]) -> np.ndarray:
     """Per text the summed weights of terms used and of terms quoted."""
     out = np.zeros((len(texts), 2))
-    for i, term, edits, b, e in zip(*(x.tolist() for x in hits(texts, auto)), strict=True):
+    for i, term, edits, b, e in zip(*(x.tolist() for x in hits(texts, *automata)), strict=True):
         if weights[term, edits] > 0 and not (edits and texts[i][b:e].lower() in ordinary):
             out[i, int(quoted(texts[i], b, e))] += weights[term, edits]
     return out
@@ -202,7 +210,7 @@ def _terms(rows: DataFrame, n_labels: tuple[int, int]) -> list[str]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(T.texts_of(batch), batch.column("toxic").to_pylist(), strict=True):
-                words = {w for w in re.findall(r"[^\W\d_]+", text.lower()) if len(w) >= _MIN_STEM}
+                words = set(re.findall(r"[^\W\d_]+", text.lower()))
                 seen[toxic].update(words)
                 seen[toxic].update({w[:k] + "*" for w in words for k in range(_MIN_STEM, min(len(w), _MAX_STEM) + 1)})
         terms = list(seen[1])
@@ -221,23 +229,33 @@ def _terms(rows: DataFrame, n_labels: tuple[int, int]) -> list[str]:
         rows.mapInArrow(count, "term string, bad long, good long")
         .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         .where((F.col("bad") / n_labels[1] > 10 * rate) & (surprise > 30))
-        .orderBy(F.desc("bad"), "term").limit(20 * MAX_TERMS).collect()
+        .collect()
     )
     bad = {r["term"]: r["bad"] for r in found}
+    longer: dict[str, list[str]] = {}
+    for term in sorted(bad):
+        if term.endswith("*"):
+            longer.setdefault(term[:-2], []).append(term[:-1])
     chosen: dict[str, int] = {}
-    for term in bad:
-        # The shortest stem stands for its words, made longer as long as it loses few of them.
-        if not term.endswith("*") or term[:-2] + "*" in bad:
+    passed: set[str] = set()
+    for term in sorted(bad, key=lambda t: (t[-1] != "*", len(t), t)):
+        word = term.rstrip("*")
+        if term in passed or term in chosen or any(word[:k] + "*" in chosen for k in range(_MIN_STEM, len(word) + 1)):
             continue
-        stem, grown = term[:-1], True
-        while grown:
-            longer = max((t for t in bad if len(t) == len(stem) + 2 and t.startswith(stem) and t[-1] == "*"),
-                         key=bad.get, default="")
-            grown = bool(longer) and 10 * bad[longer] >= 9 * bad[stem + "*"]
-            stem = longer[:-1] if grown else stem
+        if term == word:
+            chosen[word] = bad[word]
+            continue
+        # The shortest stem stands for its words, made longer as long as it loses few of them.
+        stem = word
+        while True:
+            passed.add(stem + "*")
+            best = max(longer.get(stem, ()), key=lambda t: bad[t + "*"], default="")
+            if not best or 10 * bad[best + "*"] < 9 * bad[stem + "*"]:
+                break
+            stem = best
         whole = 10 * bad.get(stem, 0) >= 9 * bad[stem + "*"]
         chosen[stem if whole else stem + "*"] = bad[stem + "*"]
-    return sorted(chosen, key=lambda t: (-chosen[t], t))[:MAX_TERMS]
+    return sorted(chosen, key=lambda t: (-chosen[t], t))
 
 
 def fit(sample: DataFrame) -> Model:
@@ -248,15 +266,15 @@ def fit(sample: DataFrame) -> Model:
     sample = cut_lineage(sample)
     counts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_labels = (counts.get(0, 0), counts.get(1, 0))
-    auto = automaton(_terms(sample, n_labels) if min(n_labels) else [])
-    n_terms = max(int(auto.term.max()) + 1, 1)
+    terms = _terms(sample, n_labels) if min(n_labels) else []
+    automata = tuple(automaton(terms[i: i + TABLE_TERMS], i) for i in range(0, len(terms), TABLE_TERMS))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in T.slices(batches):
             texts, toxic = T.texts_of(batch), batch.column("toxic").to_pylist()
             once = {(i, term, texts[i][b:e].lower() if edits else "")
-                    for i, term, edits, b, e in zip(*(x.tolist() for x in hits(texts, auto)), strict=True)}
+                    for i, term, edits, b, e in zip(*(x.tolist() for x in hits(texts, *automata)), strict=True)}
             for i, term, form in once:
                 seen[toxic[i]][term, form] += 1
         keys = list(seen[0] | seen[1])
@@ -272,7 +290,7 @@ def fit(sample: DataFrame) -> Model:
     # Words near a term that other texts have about as often are no misspellings of it.
     ordinary = frozenset(r["form"] for r in forms if r["form"] and r["good"] + r["bad"] >= 3
                          and r["bad"] * n_labels[0] <= 2 * r["good"] * n_labels[1])
-    seen = np.zeros((2, n_terms, 2))
+    seen = np.zeros((2, len(terms), 2))
     for r in forms:
         if r["form"] not in ordinary:
             seen[:, r["term"], int(r["form"] != "")] += r["good"], r["bad"]
@@ -283,14 +301,14 @@ def fit(sample: DataFrame) -> Model:
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches):
-            sums = _sums(T.texts_of(batch), auto, weights, ordinary)
+            sums = _sums(T.texts_of(batch), automata, weights, ordinary)
             yield pa.RecordBatch.from_arrays([pa.array(sums[:, 0]), pa.array(sums[:, 1]), batch.column("toxic")],
                                              names=["used", "quoted", "toxic"])
 
     rows = np.array([tuple(r) for r in sample.mapInArrow(summed, "used double, quoted double, toxic int").collect()])
     if not min(n_labels):
-        return Model(auto, weights, ordinary, np.array([-30.0 if not n_labels[1] else 30.0, 0, 0, 0, 0]))
-    return Model(auto, weights, ordinary, _logistic(_inputs(rows[:, :2]), rows[:, 2]))
+        return Model(automata, weights, ordinary, np.array([-30.0 if not n_labels[1] else 30.0, 0, 0, 0, 0]))
+    return Model(automata, weights, ordinary, _logistic(_inputs(rows[:, :2]), rows[:, 2]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -302,7 +320,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches):
-            sums = _sums(T.texts_of(batch), model.automaton, model.weights, model.ordinary)
+            sums = _sums(T.texts_of(batch), model.automata, model.weights, model.ordinary)
             p = 1 / (1 + np.exp(-np.clip(_inputs(sums) @ model.coefficients, -30, 30)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(p), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
