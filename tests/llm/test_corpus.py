@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -158,6 +159,14 @@ def test_nearest_vectors(spark, sf001):
     assert right >= 0.9 * 20 * len(found)
 
 
+@pytest.mark.parametrize("n", [15, 90, 300])
+def test_small_tables_give_all_neighbours(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 8)) + 4 * np.eye(8)[np.arange(n) % 8]
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = Counter(r["query_id"] for r in vector_search.nearest(table, F.lit(True)).collect())
+    assert found == {i: min(20, n - 1) for i in range(n)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     rows = docs

@@ -123,7 +123,10 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _route(router: Router, coverage: float) -> Callable:
-    """Add ``parts``: the most probable ones, until their probabilities add up to ``coverage``."""
+    """Add ``parts``, the most probable first, and how many it takes to add up to ``coverage``.
+
+    Rows that are no query only get the part they lie in.
+    """
 
     def route(batches):
         for batch in batches:
@@ -133,9 +136,11 @@ def _route(router: Router, coverage: float) -> Callable:
             order = np.argsort(-p, axis=1)
             before = np.cumsum(np.take_along_axis(p, order, axis=1), axis=1) - np.take_along_axis(p, order, axis=1)
             n = np.maximum((before < coverage).sum(axis=1), 1)
+            asks = batch.column("asks")
+            parts = [(o if a else o[:1]).tolist() for o, a in zip(order, asks.to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("vec_id", "v")], pa.array([o[:k].tolist() for o, k in zip(order, n)], pa.list_(pa.int32()))],
-                names=["vec_id", "v", "parts"])
+                [*[batch.column(c) for c in ("vec_id", "v")], asks, pa.array(parts, pa.list_(pa.int32())), pa.array(n, pa.int32())],
+                names=["vec_id", "v", "asks", "parts", "n_likely"])
 
     return route
 
@@ -170,7 +175,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, n_parts: int = 32
     ``vectors`` has ``vec_id`` and ``embedding``; queries are its rows where ``is_query`` holds,
     and a row is never its own neighbour. The router is learned from ``sample`` rows at most,
     every row is indexed. ``coverage`` is how much of a query's probability the parts searched
-    must hold. Vectors that are null, zero, of unusual length or not finite take no part.
+    must hold; further parts are searched until they have k other rows. Vectors that are null, zero, of unusual length or not finite take no part.
     """
     sizes = vectors.where("embedding is not null").groupBy(F.size("embedding").alias("n")).count()
     usual = sizes.orderBy(F.desc("count"), "n").first()
@@ -178,9 +183,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, n_parts: int = 32
     drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
     x = np.array(drawn["v"].tolist(), np.float64).reshape(len(drawn), -1)
     router = fit_router(x if x.size else np.zeros((0, 1)), n_parts)
-    schema = "vec_id long, v array<double>, parts array<int>"
-    placed = cut_lineage(rows.mapInArrow(_route(router, coverage), schema))
-    queries = placed.where(is_query).select("vec_id", "v", F.explode("parts").alias("part"))
+    schema = "vec_id long, v array<double>, asks boolean, parts array<int>, n_likely int"
+    asking = rows.withColumn("asks", F.coalesce(is_query, F.lit(False)))
+    placed = cut_lineage(asking.mapInArrow(_route(router, coverage), schema))
+    held = {r["part"]: r["count"] for r in placed.groupBy(F.col("parts")[0].alias("part")).count().collect()}
+    sizes = F.array(*[F.lit(held.get(p, 0)).cast("long") for p in range(router.output.shape[1])])
+
+    def rows_before(i: Column) -> Column:
+        return F.aggregate(F.slice("parts", 1, i), F.lit(0).cast("long"), lambda n, part: n + F.get(sizes, part))
+
+    searched = F.filter("parts", lambda _, i: (i < F.col("n_likely")) | (rows_before(i) <= k))  # the query is one of the rows
+    queries = placed.where("asks").select("vec_id", "v", F.explode(searched).alias("part"))
     stored = placed.select("vec_id", "v", F.col("parts")[0].alias("part"))
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
