@@ -16,10 +16,13 @@ from tollgate.session import cut_lineage, fresh_dir, read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that are mostly in one language the corpus names; ``lang`` becomes that language."""
+    """Keep documents that are mostly in one language the corpus names; ``lang`` becomes that language.
+
+    Texts that are less than half like those of the language, or in another script, go.
+    """
     model = language_id.fit(docs)
-    found = language_id.identify(docs, model, keep=tuple(docs.columns))
-    found = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5))
+    found = language_id.identify(docs, model, keep=tuple(docs.columns), likeness=True)
+    found = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5) & (F.col("likeness") >= 0.5))
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

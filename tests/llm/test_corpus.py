@@ -167,6 +167,17 @@ def test_small_tables_give_all_neighbours(spark, n):
     assert found == {i: min(20, n - 1) for i in range(n)}
 
 
+def test_pipeline_leaves_out_languages_it_does_not_know(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    texts = ["Все люди рождаются свободными и равными в своем достоинстве и правах", "人人生而自由，在尊严和权利上一律平等",
+             "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw"]
+    other = docs.limit(1).select(F.explode(F.array(*map(F.lit, texts))).alias("new"), "*")
+    other = other.withColumns({"text": F.col("new"), "doc_id": F.lit(-1).cast("long"), "lang": F.lit(None).cast("string")}).select(*docs.columns)
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(other), sf0001)
+    assert kept.where("doc_id = -1").count() == 0
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     rows = docs

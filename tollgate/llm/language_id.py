@@ -33,6 +33,7 @@ SCRIPTS = tuple(dict.fromkeys(name for _, name in SCRIPT_RANGES))
 _FIRST = np.array([first for first, _ in SCRIPT_RANGES])
 _SCRIPT = np.array([SCRIPTS.index(name) for _, name in SCRIPT_RANGES])
 _EXCLUDED = -20.0  # per letter of a script that the language does not use
+_RAREST = np.log(1e-7)  # what is less likely counts as never seen when a text is held against its language
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,9 @@ class Model:
     languages: tuple[str, ...]
     letters: np.ndarray  # language x feature: log-probabilities
     scripts: np.ndarray  # language x script: 0, or _EXCLUDED
+    used: np.ndarray  # language x script: whether the language uses it
+    usual: np.ndarray  # language: mean log-probability of the letters it was learned from
+    unseen: np.ndarray  # language: log-probability of letters never seen
 
 
 def _features(letters: np.ndarray) -> np.ndarray:
@@ -95,7 +99,10 @@ def fit(texts: DataFrame, script_share: float = 0.01, smoothing: float = 0.5) ->
     seen, scripts = counts[:, :N_FEATURES] + smoothing, counts[:, N_FEATURES:]
     used = scripts >= script_share * np.maximum(scripts.sum(axis=1, keepdims=True), 1)
     narrowed = np.where(used | ~used.any(axis=0), 0.0, _EXCLUDED)  # a script nobody uses rules nobody out
-    return Model(languages, np.log(seen / seen.sum(axis=1, keepdims=True)).astype(np.float32), narrowed)
+    letters = np.log(seen / seen.sum(axis=1, keepdims=True))
+    unseen = np.maximum(np.log(smoothing / seen.sum(axis=1)), _RAREST)
+    usual = (counts[:, :N_FEATURES] * np.maximum(letters, unseen[:, None])).sum(axis=1) / np.maximum(scripts.sum(axis=1), 1)
+    return Model(languages, letters.astype(np.float32), narrowed, used, usual, unseen)
 
 
 def _best_paths(scores: list[np.ndarray], penalty: float) -> list[np.ndarray]:
@@ -167,26 +174,51 @@ def _label(texts: list[str], model: Model, penalty: float) -> list[tuple[str, fl
     return out
 
 
-def identify(docs: DataFrame, model: Model, penalty: float = 12.0, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def _likeness(texts: list[str], langs: list[str], model: Model) -> np.ndarray:
+    """How much each text is like those its language was learned from: 1 as they are, 0 if nothing was ever seen."""
+    out = np.zeros(len(texts))
+    if not model.languages:
+        return out
+    points, starts = T.code_points(texts)
+    letters = T.lower_letters(points)
+    at = np.flatnonzero(letters)
+    owner = np.searchsorted(starts, at, side="right") - 1
+    number = np.array([model.languages.index(x) if x != UNKNOWN else 0 for x in langs])
+    lang = number[owner]
+    gained = np.maximum(model.letters[lang, _features(letters)[at]] - model.unseen[lang], 0)
+    gained *= model.used[lang, _scripts(letters[at])]
+    n = np.bincount(owner, minlength=len(texts))
+    span = np.maximum(model.usual - model.unseen, 1e-9)[number]
+    return np.bincount(owner, weights=gained, minlength=len(texts)) / np.maximum(n, 1) / span
+
+
+def identify(docs: DataFrame, model: Model, penalty: float = 12.0, keep: tuple[str, ...] = ("doc_id",),
+             likeness: bool = False) -> DataFrame:
     """Columns ``keep``, then ``lang_pred``, ``score`` (its share of the letters) and ``spans``.
 
     ``penalty`` is what a change of language must gain, in log-likelihood. A text that is
     null or has no letter gets ``und``, score 0 and no span, and so does every text if the
-    model knows no language. One row comes out for each that goes in.
+    model knows no language. One row comes out for each that goes in. With ``likeness`` a
+    column of that name tells how well the text fits its language: about 1 for texts like
+    those learned from, near 0 for other languages and scripts.
     """
     types = dict(docs.select(*keep).dtypes)
     named = ", ".join(f"k{i} {types[c]}" for i, c in enumerate(keep))
     schema = f"{named}, lang_pred string, score double, spans array<struct<lang:string, begin:int, end:int>>"
+    schema += ", likeness double" if likeness else ""
+    more = ("likeness",) if likeness else ()
     spans = pa.list_(pa.struct([("lang", pa.string()), ("begin", pa.int32()), ("end", pa.int32())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches):
-            found = _label(T.texts_of(batch), model, penalty)
+            texts = T.texts_of(batch)
+            found = _label(texts, model, penalty)
+            fits = [pa.array(_likeness(texts, [x[0] for x in found], model))] if likeness else []
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(f"k{i}") for i in range(len(keep))], pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], spans)],
-                names=[*[f"k{i}" for i in range(len(keep))], "lang_pred", "score", "spans"],
+                 pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], spans), *fits],
+                names=[*[f"k{i}" for i in range(len(keep))], "lang_pred", "score", "spans", *more],
             )
 
     rows = docs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)], "text").mapInArrow(label, schema)
-    return rows.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], "lang_pred", "score", "spans")
+    return rows.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], "lang_pred", "score", "spans", *more)
