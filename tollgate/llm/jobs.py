@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tollgate.llm import (
     language_id,
+    merkle,
     mixing,
     near_duplicates,
     packing,
+    phrases,
     quality_rules,
     repeated_passages,
     toxicity,
     url_rules,
+    vector_duplicates,
     vector_search,
 )
 from tollgate.session import read_table
@@ -91,3 +94,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every vector among those that point almost the same way."""
+    return vector_duplicates.linked(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), least=100, top=2000)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document against the root of the table, tried on a copy in which some were altered.
+
+    In the copy, ``n_chars`` is one more wherever 7 divides the checksum of the document's id.
+    """
+    doc_id, source, lang, n_chars, text = (F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text"))
+    altered = (F.crc32(doc_id.cast("string")) % 7 == 0) & n_chars.isNotNull()
+    leaf = merkle.digest(doc_id, source, lang, n_chars, text)
+    claimed = F.when(altered, merkle.digest(doc_id, source, lang, n_chars.cast("decimal(20)") + 1, text)).otherwise(leaf)
+    docs = read_table(spark, data_dir, "documents")
+    proven = merkle.proofs(docs.select(lang.alias("tree"), doc_id.alias("id"), leaf.alias("leaf"), claimed.alias("claimed")))
+    return proven.withColumnRenamed("id", "doc_id")
