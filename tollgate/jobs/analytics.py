@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.jobs.common import CHECK_DATE, stored
+from tollgate.jobs.common import CHECK_DATE, HISTORY_FIRST_DATE, scratch_store, stored
 from tollgate.operators import approx as A
 from tollgate.plans import analytics as P
+from tollgate.plans import fleet
 
 # Warranty term, in whole years, used by the eligibility entry point.
 WARRANTY_TERM_YEARS = 3
@@ -109,3 +110,23 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part numbers on at least 1% of all item lines, with their line counts."""
     return A.frequent_parts(stored(spark, data_dir, "service_order_items"))
+
+
+def parts_fitted_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of parts that at least 1% of all orders with parts hold together."""
+    return fleet.parts_fitted_together(stored(spark, data_dir, "service_order_items"))
+
+
+def claim_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per vehicle-year by model and age over the stored history."""
+    return fleet.claim_rate_by_age(
+        stored(spark, data_dir, "vehicles"), stored(spark, data_dir, "warranty_claims"), HISTORY_FIRST_DATE, CHECK_DATE
+    )
+
+
+def dealer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dealer table built from copied attributes, written and read back."""
+    store = scratch_store(spark, "dealers")
+    tables = [stored(spark, data_dir, name) for name in ("vehicles", "service_orders", "sales_orders", "warranty_claims")]
+    store.write(fleet.dealers(*tables), "dealers", "TRUNCATE")
+    return store.read("dealers")

@@ -13,7 +13,8 @@ from tollgate.session import fresh_dir, read_table
 from tollgate.sources.landing import accept_repeated_keys
 
 # Default dates of the entry points; library functions take dates as arguments.
-# The stored history ends on CHECK_DATE; landed calls cover the run dates after it.
+# The stored history runs from HISTORY_FIRST_DATE to CHECK_DATE; landed calls cover the run dates after it.
+HISTORY_FIRST_DATE = dt.date(2024, 1, 1)
 CHECK_DATE = dt.date(2024, 6, 30)
 # A landed run date whose pages were fetched twice (the rerun replaces the first fetch).
 RUN_DATE = dt.date(2024, 7, 3)

@@ -23,7 +23,7 @@ from tollgate.operators import records as R
 from tollgate.operators import versions as V
 from tollgate.operators.sinks import describe_columns
 from tollgate.operators.sinks import table_exists as catalog_table_exists
-from tollgate.plans import loads
+from tollgate.plans import loads, replay
 from tollgate.session import cut_lineage
 from tollgate.sources import landing as L
 
@@ -86,6 +86,25 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame
     return out
 
 
+# A field that the API began to send and the tables are to keep.
+PROMO_CODE = K.ColumnSpec("promo_code", K.STRING, False, "Code of the campaign that the record belongs to.")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare ``promo_code`` in every table, judge quarantined records again and move those that now pass."""
+    store, calls = seeded_store(spark, data_dir, "replay", [t.name for t in K.ALL_TABLES]), landed_calls(spark, data_dir)
+    out = None
+    for spec in K.ALL_TABLES:
+        landed = L.extract_snapshot_elements(calls, spec.endpoint, SNAPSHOT_DATE) if spec.is_master else L.extract_elements_by_date(calls, spec.endpoint)
+        loads.quarantine(store, cut_lineage(R.conform(landed, spec)), spec)
+        changed = replay.with_column(spec, PROMO_CODE)
+        replay.add_missing_columns(store, changed)
+        judged = replay.replay_quarantine(store, changed, run_instant(LAST_LANDED_DATE))
+        if judged is not None:
+            out = judged if out is None else out.unionByName(judged)
+    return out if out is not None else spark.createDataFrame([], replay.JUDGED_SCHEMA)
+
+
 def stamp_ingested_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid landed service-order records stamped with one run instant."""
     conformed = _landed_conformed(spark, data_dir, K.SERVICE_ORDERS)

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgate import contracts as K
 from tollgate.functions import checks as C
-from tollgate.jobs.common import CHECK_DATE, stored
+from tollgate.jobs.common import CHECK_DATE, HISTORY_FIRST_DATE, scratch_store, seeded_store, stored
+from tollgate.operators import cleaning
 from tollgate.operators import integrity as I
 from tollgate.operators import timeliness as Tm
 from tollgate.operators import versions as V
 from tollgate.operators.suite import run_suite, verdicts
 
-# First business day of the stored history.
-HISTORY_FIRST_DATE = dt.date(2024, 1, 1)
-
 
 def _tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
     names = names or [t.name for t in K.ALL_TABLES]
@@ -142,3 +140,30 @@ def check_id_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def enum_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every enumerated column, its frequency and whether it is accepted."""
     return I.enum_profile(_tables(spark, data_dir))
+
+
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the stored history with unusually few or many records, per transaction table."""
+    return Tm.volume_anomalies(_tables(spark, data_dir), HISTORY_FIRST_DATE, CHECK_DATE)
+
+
+def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a clean version of all six tables and return that of the service orders."""
+    store = scratch_store(spark, "clean")
+    for spec in K.ALL_TABLES:
+        rows = cleaning.clean(stored(spark, data_dir, spec.name), spec)
+        store.write(rows, f"{spec.name}_clean", "TRUNCATE", [spec.date_column] if spec.date_column else None)
+    orders = K.SERVICE_ORDERS
+    return store.read(f"{orders.name}_clean").select(*orders.column_names, cleaning.FAILED_CHECKS)
+
+
+def quarantine_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take rows that break their table's checks out of all six tables; the suites then run again.
+
+    Their new reports are kept as table ``check_reports``. Returns the removed rows with their reasons.
+    """
+    store = seeded_store(spark, data_dir, "faulty", [t.name for t in K.ALL_TABLES])
+    removed = cleaning.remove_faulty_rows(store, K.ALL_TABLES)
+    for spec in K.ALL_TABLES:
+        store.write(run_suite(store.read(spec.name), spec.name, spec.checks(CHECK_DATE)), "check_reports")
+    return removed

@@ -5,9 +5,9 @@ modes and guards:
 
 * ``APPEND`` (also any unknown mode, with a warning): adds the batch; appending the
   same batch twice duplicates it. Transaction tables are partitioned by business date.
-* ``TRUNCATE``: replaces all rows atomically. The batch is written to a new folder and
-  only then does the table switch to it (``ALTER TABLE ... SET LOCATION``), so a
-  failed write leaves the old rows readable and readers never see a mix.
+* ``TRUNCATE``: replaces all rows. The batch is written to a new folder and only then
+  does the table switch to it (``ALTER TABLE ... SET LOCATION``), so a failed write leaves
+  the old rows readable. Partitions switch one by one; other tables at once.
 * ``EMPTY``: writes only when the target is absent or has no rows, else refuses.
 * Every mode: an empty batch changes nothing; no table is created or truncated.
 * A batch whose columns or types differ from the table's is refused before writing.
@@ -32,6 +32,8 @@ from tollgate.contracts import BY_NAME, TableSpec
 MODES = ("APPEND", "TRUNCATE", "EMPTY")
 # The table behind a view that shows further rows, see ``TableStore.extend``.
 STORED_SUFFIX = "_stored"
+# How partition folders call a missing value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class WriteRefused(RuntimeError):
@@ -63,6 +65,11 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _literal(value) -> str:
+    """A value as an SQL text literal."""
+    return f"'{_quote(str(value))}'"
+
+
 class TableStore:
     """Catalog tables in ``database``, with data folders under ``root``."""
 
@@ -153,7 +160,14 @@ class TableStore:
         writer.saveAsTable(self.qualified(name))
         return WriteResult(name, mode, int(obs.get["n"]), not exists, False)
 
-    def _replace(self, batch: DataFrame, name: str, parts: list[str]) -> WriteResult:
+    def rewrite(self, rows: DataFrame, name: str) -> WriteResult:
+        """Replace an unpartitioned table by ``rows`` made from its own, even if none are left."""
+        self._check_schema(rows, name)
+        return self._replace(rows, name, [], may_empty=True)
+
+    def _replace(self, batch: DataFrame, name: str, parts: list[str], may_empty: bool = False) -> WriteResult:
+        if len(parts) > 1:
+            raise ValueError("tables with several partition columns cannot be replaced")
         path = self._fresh_path(name)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = batch.observe(obs, F.count(F.lit(1)).alias("n"))
@@ -164,21 +178,49 @@ class TableStore:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
         n = int(obs.get["n"])
-        if n == 0:
+        if n == 0 and not may_empty:
             # Nothing to load: the table keeps its rows; the unused folder holds no data files.
             return WriteResult(name, "TRUNCATE", 0, False, True)
         if parts:
-            # Partition entries of the catalog would keep pointing into the old folder, so
-            # a partitioned table is re-registered over the new folder instead.
-            schema = self.spark.table(self.qualified(name)).schema
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-            self._create_external(name, schema, parts, path)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+            written = [r[0] for r in self.spark.read.schema(batch.schema).parquet(path).select(parts[0]).distinct().collect()]
+            self._switch_partitions(name, parts[0], path, written, None)
         else:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{_quote(path)}'")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return WriteResult(name, "TRUNCATE", n, False, False)
 
+    def _switch_partitions(self, name: str, column: str, path: str, written: list, dropped: list | None) -> None:
+        """Point the partitions ``written`` to their folders under ``path`` and drop others.
+
+        ``dropped`` names those to drop; ``None`` means all that were not written. The table can
+        be read at any point in between: each partition holds its old rows or its new ones.
+        """
+        table = self.qualified(name)
+        existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+        def folder(value) -> str:
+            return f"{column}={NULL_PARTITION if value is None else value}"
+
+        def clause(value) -> str:
+            return f"PARTITION (`{column}` = {'null' if value is None else _literal(value)})"
+
+        added = []
+        for v in written:
+            location = f"LOCATION '{_quote(f'{path}/{folder(v)}')}'"
+            if folder(v) in existing:
+                self.spark.sql(f"ALTER TABLE {table} {clause(v)} SET {location}")
+            else:
+                added.append(f"{clause(v)} {location}")
+        if dropped is None:
+            left = existing - {folder(v) for v in written}
+            dropped = [None if f.endswith(f"={NULL_PARTITION}") else f.split("=", 1)[1] for f in sorted(left)]
+        # New partitions are registered, and emptied ones dropped, in one statement each.
+        if added:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(clause, dropped))}")
+        self.spark.sql(f"REFRESH TABLE {table}")
+
     def _create_external(self, name: str, schema: T.StructType, parts: list[str], path: str) -> None:
         cols = []
         for f in schema.fields:
@@ -211,8 +253,8 @@ class TableStore:
 
         The rows are written once, into a new folder partitioned by ``column``; then
         each listed partition of the table is pointed at its new sub-folder, a
-        metadata-only switch. Other partitions, the NULL partition included, never
-        change. A listed value without rows keeps its old rows, unless
+        metadata-only switch. Other partitions never change; the value ``None`` stands for
+        the partition of rows without a value. A listed value without rows keeps its old rows, unless
         ``clear_when_empty`` drops that partition (its rows were superseded by
         nothing). ``batch`` should be cheap to re-read (checkpointed): it is counted
         per value before it is written. Returns the rows written per value's text.
@@ -220,7 +262,8 @@ class TableStore:
         if self.exists(name + STORED_SUFFIX):
             return self.replace_partitions(batch, name + STORED_SUFFIX, column, values, clear_when_empty)
         values = list(dict.fromkeys(values))
-        rows = batch.where(F.col(column).isin(*values))
+        listed = F.col(column).isin(*[v for v in values if v is not None])
+        rows = batch.where(listed | F.col(column).isNull() if None in values else listed)
         # Keyed by the value's text, so a date and its ISO string name the same partition.
         counts = {
             str(r[column]): int(r["n"]) for r in rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -233,26 +276,9 @@ class TableStore:
         if counts:
             path = self._fresh_path(name)
             rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
-        table = self.qualified(name)
-        existing = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        added, dropped = [], []
-        for v in values:
-            spec = f"PARTITION (`{column}` = '{_quote(str(v))}')"
-            if counts.get(str(v), 0) > 0:
-                location = _quote(f"{path}/{column}={v}")
-                if f"{column}={v}" in existing:
-                    # An existing partition switches to its new folder in one step.
-                    self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{location}'")
-                else:
-                    added.append(f"{spec} LOCATION '{location}'")
-            elif clear_when_empty:
-                dropped.append(spec)
-        # New partitions are registered, and emptied ones dropped, in one statement each.
-        if added:
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
-        if dropped:
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(dropped)}")
-        self.spark.sql(f"REFRESH TABLE {table}")
+        written = [v for v in values if str(v) in counts]
+        emptied = [v for v in values if str(v) not in counts] if clear_when_empty else []
+        self._switch_partitions(name, column, path if counts else "", written, emptied)
         return counts
 
     def extend(self, name: str, part: str) -> None:
@@ -316,5 +342,5 @@ def table_exists(spark: SparkSession, names: list[str]) -> DataFrame:
     Names come back as given, one row each. A missing database gives false; the catalog
     compares names without regard to case.
     """
-    found = [(name, spark.catalog.tableExists(name)) for name in names]
+    found = [(name, spark.catalog.tableExists(name)) for name in dict.fromkeys(names)]
     return spark.createDataFrame(found, "table_name string, exists boolean")

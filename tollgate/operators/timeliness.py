@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate import contracts as K
@@ -116,3 +116,27 @@ def daily_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return _union(parts)
+
+
+def volume_anomalies(tables: Mapping[str, DataFrame], first: dt.date, last: dt.date) -> DataFrame:
+    """Days of [first, last] on which a transaction table has unusually few or many records.
+
+    A day is held against the median of the same weekday in the four weeks before, days without
+    rows included. It stands out when it is off by more than half of that, and by more than
+    chance explains in small counts. Records are distinct keys, so reruns don't matter.
+    """
+    parts = []
+    for spec in K.TRANSACTION_TABLES:
+        day = F.col(spec.date_column)
+        keys = tables[spec.name].where(day.between(F.lit(first), F.lit(last)) & F.col(spec.key).isNotNull()).select(day.alias("day"), spec.key)
+        counts = keys.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+        days = calendar(keys.sparkSession, first, last).join(counts, "day", "left")
+        parts.append(days.select(F.lit(spec.name).alias("table_name"), F.col("day").alias("business_date"), F.coalesce("n", F.lit(0)).alias("records")))
+    by_day = Window.partitionBy("table_name").orderBy("business_date")  # one row a day
+    before = F.sort_array(F.array(*[F.lag("records", 7 * week).over(by_day) for week in range(1, 5)]))
+    # Nulls sort first, so a day without four such weeks before it has none to compare with.
+    expected = F.when(F.col("before")[0].isNotNull(), (F.col("before")[1] + F.col("before")[2]) / 2)
+    off = F.col("records") - F.col("expected")
+    odd = (F.abs(off) > F.col("expected") / 2) & (F.abs(off) > 3 * F.sqrt(F.col("expected") + 1))
+    status = F.when(F.col("expected").isNull(), "unknown").when(odd, F.when(off < 0, "low").otherwise("high")).otherwise("normal")
+    return _union(parts).withColumn("before", before).withColumn("expected", expected).withColumn("status", status).drop("before")

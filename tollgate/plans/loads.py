@@ -144,6 +144,60 @@ def fetch_and_load(
     return [ingest(store, calls, spec, logical_date, run_at) for spec in tables]
 
 
+RANGE_SCHEMA = (
+    "endpoint string, logical_date date, requests bigint, failed_requests bigint, records_fetched bigint, "
+    "rows_loaded bigint, rows_rejected bigint"
+)
+
+
+def load_range(
+    store: TableStore, calls: DataFrame, run_hour_utc: int = 18, tables: Iterable[TableSpec] = ALL_TABLES
+) -> DataFrame:
+    """Load every landed run date, as :func:`ingest` does day by day; sizes per endpoint and date.
+
+    Requests are resolved once for all tables. A transaction table gets all its days in one
+    append, each stamped with its own run instant; a master table is replaced for each date in turn.
+    """
+    requests = cut_lineage(L.resolved_requests(calls))
+    sizes: dict[tuple, tuple] = {}
+    outcomes = requests.groupBy("endpoint", "logical_date").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") == "failed").alias("failed")).collect()  # a row a day
+    for spec in tables:
+        days = sorted(r["logical_date"] for r in outcomes if r["endpoint"] == spec.endpoint)
+        own, bodies = requests.where(F.col("endpoint") == spec.endpoint), calls.where(F.col("endpoint") == spec.endpoint)
+        elements = L.page_elements(bodies, L.chosen_requests(own))
+        if spec.is_master:
+            fetched = elements.where("not bad_envelope").groupBy("logical_date").count().collect()
+            sizes |= {(spec.endpoint, r["logical_date"]): (r["count"], 0, 0) for r in fetched}
+            for day in days:
+                conformed = cut_lineage(R.conform(L.page_elements(bodies, L.snapshot_requests(own, spec.endpoint, day)), spec))
+                rejected = quarantine(store, conformed, spec)
+                written = write_batch(store, R.stamp(R.loadable_rows(conformed), spec, _run_instant(day, run_hour_utc)), spec)
+                sizes[spec.endpoint, day] = (sizes.get((spec.endpoint, day), (0,))[0], written.rows_written, rejected)
+            continue
+        conformed = cut_lineage(R.conform(elements, spec))
+        quarantine(store, conformed, spec)
+        at = F.timestamp_seconds(F.unix_date("logical_date").cast("long") * 86_400 + run_hour_utc * 3_600)
+        write_batch(store, R.stamp(R.loadable_rows(conformed), spec, at), spec)
+        counts = conformed.groupBy("logical_date").agg(
+            F.count_if(~F.col("bad_envelope")).alias("fetched"), F.count_if(R.is_loadable()).alias("loaded"), F.count_if(~R.is_loadable()).alias("rejected"))
+        sizes |= {(spec.endpoint, r["logical_date"]): (r["fetched"], r["loaded"], r["rejected"]) for r in counts.collect()}
+    wanted = {spec.endpoint for spec in tables}
+    rows = [(r["endpoint"], r["logical_date"], r["n"], r["failed"], *sizes.get((r["endpoint"], r["logical_date"]), (0, 0, 0)))
+            for r in outcomes if r["endpoint"] in wanted]
+    return store.spark.createDataFrame(rows, RANGE_SCHEMA)
+
+
+def fetch_and_load_range(store: TableStore, fetched: DataFrame, landing: str, run_hour_utc: int = 18) -> DataFrame:
+    """Add calls fetched for any run dates to the landing folder, then load all that it holds; see :func:`load_range`."""
+    fetched.write.mode("append").parquet(landing)
+    return load_range(store, L.read_calls(store.spark, landing), run_hour_utc)
+
+
+def _run_instant(day: dt.date, hour: int) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(hour), tzinfo=dt.UTC)
+
+
 def batch_sizes(spark: SparkSession, results: Iterable[LoadResult]) -> DataFrame:
     """Records fetched, loaded and rejected by each load."""
     rows = [(r.table_name, r.rows_fetched, r.rows_loaded, r.rows_rejected) for r in results]
@@ -236,7 +290,6 @@ def backfill(
     out = []
     d = first
     while d <= last:
-        run_at = dt.datetime.combine(d, dt.time(run_hour_utc), tzinfo=dt.UTC)
-        out.append((d, gated_daily_load(store, calls, d, run_at)))
+        out.append((d, gated_daily_load(store, calls, d, _run_instant(d, run_hour_utc))))
         d += dt.timedelta(days=1)
     return out
