@@ -29,6 +29,7 @@ def test_check_suite_matches_all_suites(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["validate_service_orders", "check_unique_keys", "check_copied_columns",
-                                  "odometer_rollbacks", "warranty_orders_without_claim", "daily_quality_report"])
+                                  "odometer_rollbacks", "warranty_orders_without_claim", "daily_quality_report", "parts_fitted_together",
+                                  "claim_rate_by_age", "daily_volume_anomalies", "dealer_master"])
 def test_odd_tables_match_reference_sql(spark, odd, name):
     assert_same_rows(JOBS[name](spark, odd), odd, read_sql(REFERENCE_SQL[name]))

@@ -70,6 +70,10 @@ REFERENCE_SQL = {
     "dealer_attribute_conflicts": "dealer_attribute_conflicts",
     "order_item_reconciliation": "order_item_totals",
     "frequent_parts": "heavy_hitter_parts",
+    "parts_fitted_together": "fitted_part_pairs",
+    "claim_rate_by_age": "claims_by_vehicle_age",
+    "daily_volume_anomalies": "unusual_daily_volumes",
+    "dealer_master": "dealers_from_copies",
     "row_count": "table_row_counts",
     "sql_query": "orders_per_status",
 }
