@@ -68,7 +68,37 @@ def test_get_sends_headers_and_survives_broken_answers(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     get = HttpGet("http://api.example", {"Authorization": "Bearer example"}, {"region": "west"})
-    request = {"endpoint": "/vehicles", "logical_date": DAY, "page": 2}
+    request = {"endpoint": "/sales-orders", "logical_date": DAY, "page": 2}
     assert [get(request, n) for n in (1, 2, 3)] == [(200, "{}"), (None, None), (None, None)]
-    assert seen[0].full_url == "http://api.example/vehicles?region=west&date=2024-07-01&page=2"
+    assert seen[0].full_url == "http://api.example/sales-orders?region=west&date=2024-07-01&page=2"
     assert seen[0].get_header("Authorization") == "Bearer example"
+
+
+def test_snapshots_are_asked_for_without_a_date(monkeypatch):
+    seen = []
+
+    def answer(request, timeout):
+        seen.append(request.full_url)
+        raise OSError("no network in this test")
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    for page in (None, 1, 2):
+        assert HttpGet("http://api.example")({"endpoint": "/vehicles", "logical_date": DAY, "page": page}, 1) == (None, None)
+    assert seen == ["http://api.example/vehicles"] * 2 + ["http://api.example/vehicles?page=2"]
+
+
+def test_bodies_that_only_python_can_read_are_fetched_again(spark):
+    # Made-up answers: NaN is no JSON, so the first answer could not be loaded.
+    answers = [(200, '{"results": [{"unit_price": NaN}]}'), (200, '{"results": []}')]
+    requests = spark.createDataFrame([("/spare-parts", DAY, 1)], "endpoint string, logical_date date, page int")
+    rows = fetch_calls(requests, lambda request, attempt: answers[attempt - 1], RUN_AT, delay=0, retry_delay=0).collect()
+    assert sorted(r["attempt"] for r in rows) == [1, 2]
+
+
+def test_requests_keep_their_own_ids_and_times(spark):
+    # Made up: one page asked for twice, with the times at which that happened.
+    at = [dt.datetime(2024, 7, 1, hour) for hour in (18, 23)]
+    rows = [("/spare-parts", DAY, 1, i, at[i].isoformat()) for i in (0, 1)]
+    requests = spark.createDataFrame(rows, "endpoint string, logical_date date, page int, request_id long, at string")
+    landed = fetch_calls(requests, lambda r, attempt: (200, "{}", dt.datetime.fromisoformat(r["at"] + "+00:00")), RUN_AT, delay=0, retry_delay=0)
+    assert {r["request_id"]: r["requested_at"] for r in landed.collect()} == dict(enumerate(at))
