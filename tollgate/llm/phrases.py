@@ -1,13 +1,15 @@
 """Phrases whose words stand together more often than chance would have it.
 
 Frequent phrases are mined by a sample and a border. The sample proposes phrases. A pass over
-all texts then counts, exactly, every phrase whose two parts (all words but the last, all but
-the first) are proposed: these are the proposals and their border, the phrases just beyond
-them. Where a phrase of the border turns out frequent, what lies beyond it is counted in a
-further pass, until a pass finds nothing new. The sample decides how many passes it takes, never the result.
-
-Tasks know the proposals by a fixed number of bits, so that what they are sent does not grow
-with the corpus. A phrase that shares its bit with another one is counted for nothing.
+all texts counts every phrase whose two parts (all words but the last, all but the first) are
+proposed: these are the proposals and their border, the phrases just beyond them. It counts them
+by fingerprints, which take little room. A second pass spells out the frequent ones and counts
+them word for word; where a phrase of the border turned out frequent, it goes on to all that
+lies beyond it, so that nothing is left to look for. The sample decides how much work is done,
+never the result.
+
+Tasks know phrases by a fixed number of bits, so that what they are sent does not grow with
+the corpus. A phrase that shares its bit with another one is counted for nothing.
 """
 
 from __future__ import annotations
@@ -25,9 +27,8 @@ from pyspark.sql import functions as F
 from tollgate.llm import text_arrays as T
 from tollgate.session import cut_lineage
 
-_SLOT_BITS = 26  # 8 MB of bits
-_SLICE = 8_000_000  # bytes of text whose phrases are counted at once
-_SCHEMA = "lang string, n_words int, phrase string, slot int, n long"
+_SLOT_BITS = 25  # 4 MB of bits
+_SLICE = 3_000_000  # bytes of text whose phrases are counted at once
 _U = np.uint64
 
 _KIND = np.zeros(256, np.uint8)  # 0: part of a word, 1: blank, 2: end of a piece
@@ -48,95 +49,113 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArr
     return np.searchsorted(text_ends, begin, "right"), np.searchsorted(np.flatnonzero(kind == 2), begin), letters.dictionary_encode()
 
 
-def _counts(batch: pa.RecordBatch, longest: int, known: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _counts(batch: pa.RecordBatch, longest: int, known: np.ndarray, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Occurrences in a batch of the phrases both parts of which are ``known``, one length after the other.
 
-    Those that were counted when only ``before`` was known are left out.
+    They are counted by fingerprint; given the ``frequent`` ones among them, these are spelled
+    out, together with the phrases beyond them that were not counted before.
     """
     text, piece, letters = _words([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()])
     if not len(piece):
         return
     langs = batch.column("lang").dictionary_encode()
     of_text = langs.indices.to_numpy()
-    n_different = len(letters.dictionary)
+    n_letters = len(letters.dictionary)
     # Phrases are numbered within the batch. A number stands for language and words, so nothing is mixed up.
-    word, different = pd.factorize(of_text[text] * np.int64(n_different) + letters.indices.to_numpy())
-    lang, name = different // n_different, letters.dictionary.take(pa.array(different % n_different))
+    word, different = pd.factorize(of_text[text] * np.int64(n_letters) + letters.indices.to_numpy())
+    lang, words = different // n_letters, letters.dictionary.take(pa.array(different % n_letters))
     names = [x.encode() + b"\0" for x in langs.dictionary.to_pylist()]
-    word_hash = np.array([xxhash.xxh3_64_intdigest(names[i] + w) for i, w in zip(lang.tolist(), name.to_pylist(), strict=True)], _U)
-    words, n_all, hashes, code = name, len(different), word_hash, word
-    counted = np.ones(n_all, bool)
-
-    def has(bits: np.ndarray) -> np.ndarray:
-        slot = hashes >> _U(64 - _SLOT_BITS)
-        return (bits[slot >> _U(6)] >> (slot & _U(63))) & _U(1) == 1
+    word_hash = np.array([xxhash.xxh3_64_intdigest(names[i] + w) for i, w in zip(lang.tolist(), words.to_pylist(), strict=True)], _U)
+    code, n, name, hashes, counted = word, np.bincount(word), words, word_hash, np.ones(len(different), bool)
 
-    def rows(n_words: int, phrases: pa.Array, keep: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        some = pa.array(np.flatnonzero(keep))
-        slot = (hashes >> _U(64 - _SLOT_BITS)).astype(np.int32)
+    def spelled(n_words: int, lang: np.ndarray, name: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(pa.array(lang)).take(some), pa.array(np.full(len(some), n_words, np.int32)),
-             phrases.take(some).cast(pa.binary()).view(pa.string()), pa.array(slot[keep]), pa.array(n[keep])],
-            names=["lang", "n_words", "phrase", "slot", "n"])
+            [langs.dictionary.take(pa.array(lang)), pa.array(np.full(len(n), n_words, np.int32)), name.cast(pa.binary()).view(pa.string()), pa.array(n)],
+            names=["lang", "n_words", "phrase", "n"])
 
-    if before is None:
-        n = np.bincount(code, minlength=n_all)
-        yield rows(1, name, counted, n)
+    if frequent is not None:
         total = np.bincount(lang, n, len(names)).astype(np.int64)
-        none = pa.array(np.zeros(len(names), np.int32))
-        yield pa.RecordBatch.from_arrays([langs.dictionary, none, pa.array([""] * len(names)), none, pa.array(total)],
-                                         names=["lang", "n_words", "phrase", "slot", "n"])
-    for k in range(2, longest + 1):
-        is_known = np.append(has(known), False)  # the last is for places where no phrase was counted
-        was_known = np.append(counted & has(before), False) if before is not None else None
-        at = np.flatnonzero(is_known[code[:-1]] & is_known[code[1:]] & (piece[: len(code) - 1] == piece[k - 1:]))
+        yield spelled(0, np.arange(len(names)), pa.array([b""] * len(names), pa.large_binary()), total)
+    for k in range(1, longest + 1):
+        is_known = _has(known, hashes)
+        if frequent is None:
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["print", "n"])
+            goes_on = is_known
+        else:
+            goes_on = _has(frequent, hashes) | ~counted
+            some = np.flatnonzero(goes_on)
+            yield spelled(k, lang[some], name.take(pa.array(some)), n[some])
+        if k == longest:
+            return
+        goes_on = np.append(goes_on, False)  # the last is for places where no phrase was counted
+        at = np.flatnonzero(goes_on[code[:-1]] & goes_on[code[1:]] & (piece[: len(code) - 1] == piece[k:]))
         if not len(at):
             return
-        found, different = pd.factorize(code[at] * np.int64(n_all) + word[at + k - 1])
-        first = np.empty(len(different), np.int64)
-        first[found[::-1]] = at[::-1]
-        head, last = different // n_all, different % n_all
-        counted = np.zeros(len(different), bool) if was_known is None else was_known[code[first]] & was_known[code[first + 1]]
+        found, different = pd.factorize(code[at] * np.int64(len(word_hash)) + word[at + k])
+        n, head, last = np.bincount(found), different // len(word_hash), different % len(word_hash)
+        if frequent is not None:
+            first = np.empty(len(different), np.int64)
+            first[found[::-1]] = at[::-1]
+            was_known = counted & is_known
+            counted = was_known[code[first]] & was_known[code[first + 1]]
+            name = pc.binary_join_element_wise(name.take(pa.array(head)), words.take(pa.array(last)), pa.scalar(b" ", pa.large_binary()))
         hashes = (hashes[head] ^ (hashes[head] >> _U(29))) * _U(0x9E3779B97F4A7C15) + word_hash[last]
         hashes = (hashes ^ (hashes >> _U(32))) * _U(0xD6E8FEB86659FD93)
-        lang, name = lang[head], pc.binary_join_element_wise(name.take(pa.array(head)), words.take(pa.array(last)), pa.scalar(b" ", pa.large_binary()))
-        yield rows(k, name, ~counted, np.bincount(found, minlength=len(different)))
+        lang = lang[head]
         code = np.full(len(code) - 1, -1)
         code[at] = found
 
 
-def _counted(docs: DataFrame, longest: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Exact counts over all texts; ``n_words`` 0 is the number of all words of a language."""
-    sent = docs.sparkSession.sparkContext.broadcast((known, before))
+def _added_up(counts: Iterator[pa.RecordBatch], most: int = 600_000) -> Iterator[pa.RecordBatch]:
+    """The same counts with those of equal phrases added up, as far as ``most`` rows in memory go."""
+    held: list[pa.RecordBatch] = []
+    for rows in counts:
+        held.append(rows)
+        if sum(r.num_rows for r in held) > most:
+            held = _sums(held)
+            if sum(r.num_rows for r in held) > most / 2:
+                yield from held
+                held = []
+    yield from _sums(held)
+
+
+def _sums(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not counts:
+        return []
+    names = counts[0].schema.names
+    sums = pa.Table.from_batches(counts).group_by(names[:-1], use_threads=False).aggregate([("n", "sum")])
+    return sums.select([*names[:-1], "n_sum"]).rename_columns(names).to_batches()
+
+
+def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes >> _U(64 - _SLOT_BITS)
+    return (bits[slot >> _U(6)] >> (slot & _U(63))) & _U(1) == 1
+
+
+def _counted(docs: DataFrame, longest: int, known: np.ndarray, frequent: np.ndarray | None = None) -> DataFrame:
+    """Counts over all texts, by fingerprint (``print``) or spelled out (``lang``, ``n_words``, ``phrase``)."""
+    sent = docs.sparkSession.sparkContext.broadcast((known, frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.slices(batches, _SLICE):
-            yield from _counts(batch, longest, *sent.value)
+        counts = (rows for batch in T.slices(batches, _SLICE) for rows in _counts(batch, longest, *sent.value))
+        # Most fingerprints of a slice are new, but frequent phrases are the same in each.
+        return counts if frequent is None else _added_up(counts)
 
-    return docs.mapInArrow(count, _SCHEMA).groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"), F.max("slot").alias("slot"))
+    by = ["print"] if frequent is None else ["lang", "n_words", "phrase"]
+    schema = "print long, n long" if frequent is None else "lang string, n_words int, phrase string, n long"
+    return docs.mapInArrow(count, schema).groupBy(*by).agg(F.sum("n").alias("n"))
 
 
-def _bits(phrases: DataFrame) -> np.ndarray:
-    """The bits of the given phrases; at most 8 MB reach the driver, however many phrases there are."""
-    bit = F.expr("shiftleft(1L, slot & 63)")
-    rows = phrases.groupBy(F.shiftright("slot", 6).alias("i")).agg(F.bit_or(bit).alias("bits")).toPandas()
+def _frequent(docs: DataFrame, least: float, longest: int, known: np.ndarray) -> np.ndarray:
+    """The bits of all phrases counted ``least`` times; 4 MB reach the driver at most, however many there are."""
+    slot = F.shiftrightunsigned("print", 64 - _SLOT_BITS)
+    often = _counted(docs, longest, known).where(F.col("n") >= least).select(F.shiftright(slot, 6).alias("i"), slot.alias("slot"))
+    rows = often.groupBy("i").agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
     out = np.zeros(2 ** (_SLOT_BITS - 6), _U)
     out[rows["i"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(_U)
     return out
 
 
-def _closed(docs: DataFrame, least: float, longest: int, known: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """All phrases that occur ``least`` times, starting from those supposed to; and their bits."""
-    found, before = None, None
-    while True:
-        new = cut_lineage(_counted(docs, longest, known, before).where((F.col("n") >= least) | (F.col("n_words") == 0)))
-        found = new if found is None else found.unionByName(new)
-        more = known | _bits(new.where(F.col("n_words").between(1, longest - 1)))
-        if (more == known).all():
-            return found, known
-        before, known = known, more
-
-
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample: float = 1 / 16) -> DataFrame:
     """``lang``, ``n_words``, ``phrase`` and ``n`` of all phrases of up to ``longest`` words that occur ``least`` times.
 
@@ -147,9 +166,13 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, sample
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     drawn = cut_lineage(docs.sample(sample, seed=11))
-    nothing = np.zeros(2 ** (_SLOT_BITS - 6), _U)
-    _, proposed = _closed(drawn, max(2.0, 0.6 * least * sample), longest, nothing)
-    return _closed(docs, least, longest, proposed)[0].select("lang", "n_words", "phrase", "n")
+    proposed = np.zeros(2 ** (_SLOT_BITS - 6), _U)
+    for _ in range(longest):  # each pass over the sample finds phrases a word longer
+        before, proposed = proposed, _frequent(drawn, max(2.0, 0.6 * least * sample), longest, proposed)
+        if (before == proposed).all():
+            break
+    frequent = _frequent(docs, least, longest, proposed)
+    return cut_lineage(_counted(docs, longest, proposed, frequent).where((F.col("n") >= least) | (F.col("n_words") == 0)))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, share: int = 100, top: int = 2000) -> DataFrame:
