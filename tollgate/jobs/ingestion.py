@@ -20,7 +20,6 @@ from tollgate.jobs.common import (
     stored,
 )
 from tollgate.operators import records as R
-from tollgate.operators import versions as V
 from tollgate.operators.sinks import describe_columns
 from tollgate.operators.sinks import table_exists as catalog_table_exists
 from tollgate.plans import loads, replay
@@ -112,6 +111,14 @@ def stamp_ingested_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed service orders with no declared schema; types are detected from the records."""
+    store, spec = scratch_store(spark, "inferred"), K.SERVICE_ORDERS
+    elements = L.extract_elements_by_date(landed_calls(spark, data_dir), spec.endpoint).where(~F.col("bad_envelope"))
+    store.write(R.load_inferred(elements), spec.name, "EMPTY")
+    return store.spark.table(store.qualified(spec.name))
+
+
+def inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types detected from the landed records of each endpoint, next to the declared ones.
 
     One row per (endpoint, detected column): the detected Spark type, the declared
@@ -248,8 +255,7 @@ def upsert_service_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         R.conform(L.extract_elements_by_date(calls, spec.endpoint), spec)
     )
     loads.quarantine(store, conformed, spec)
-    merged = V.merge_landed(store.read(spec.name), R.loadable_rows(conformed), spec, run_instant(LAST_LANDED_DATE))
-    store.write(merged, spec.name, "TRUNCATE", [spec.date_column], spec)
+    loads.upsert(store, R.loadable_rows(conformed), spec, run_instant(LAST_LANDED_DATE))
     return store.read(spec.name)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tollgate.contracts import ALL_TABLES, TableSpec, spec as table_spec
 from tollgate.operators import records as R
+from tollgate.operators import versions as V
 from tollgate.operators.sinks import TableStore, WriteResult
 from tollgate.operators.suite import run_suite, require_passed
 from tollgate.session import cut_lineage
@@ -127,6 +128,25 @@ def ingest(
     return LoadResult(spec.name, fetched, res.rows_written, rejected, res)
 
 
+def upsert(store: TableStore, landed: DataFrame, spec: TableSpec, run_at: dt.datetime) -> None:
+    """Merge valid landed records into a stored table by its key; each key keeps one current row.
+
+    Only days are rewritten that hold a landed key, before or after the merge, or a key that is
+    stored more than once; they are found from the keys alone.
+    """
+    day = F.col(spec.date_column)
+    held = store.read(spec.name).select(spec.key, spec.date_column)
+    repeated = held.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(spec.key)
+    touched = held.join(repeated.unionByName(landed.select(spec.key)).distinct(), spec.key, "left_semi")
+    dates = touched.unionByName(held.where(F.col(spec.key).isNull())).unionByName(landed.select(spec.key, spec.date_column))
+    days = [r[0] for r in dates.select(spec.date_column).distinct().collect()]
+    if days:
+        listed = day.isin(*[d for d in days if d is not None])
+        stored = store.read(spec.name).where(listed | day.isNull() if None in days else listed)
+        merged = cut_lineage(V.merge_landed(stored, landed, spec, run_at))
+        store.replace_partitions(R.with_comments(merged, spec), spec.name, spec.date_column, days, clear_when_empty=True)
+
+
 def fetch_and_load(
     store: TableStore,
     fetched: DataFrame,
