@@ -150,6 +150,17 @@ def test_quotation_counts_apart():
     assert toxicity.quoted(text, 10, 17) and not toxicity.quoted("You villain.", 4, 11)
 
 
+@pytest.mark.parametrize(("text", "quoted"), [
+    # Made-up sentences around one term.
+    ("You don't know, villain, you can't", False), ("You don’t know, villain, you can’t", False), ("I said you are a villain", False),
+    ('"Fine." You villain, "go".', False), ("You forgot the word respect, you villain", False), ("villain", False),
+    ("« villain » est un mot", True), ("der „villain“ kam", True), ("‘villain’ is rude", True), ("She called him a villain", True),
+])
+def test_apostrophes_and_speech_are_no_quotation(text, quoted):
+    at = text.index("villain")
+    assert toxicity.quoted(text, at, at + 7) == quoted
+
+
 URLS = [None, "", "no scheme", "http://A.Org", "http://a.org/", "https://x.example.org/en/12?q#f", "http://example.org/es/1",
         "http://notexample.org/es/1", "a://b.com/fr/://c.org/", "http://com/de/", "http://x.com?/de/", "http://../", "http://y.net/\n/"]
 

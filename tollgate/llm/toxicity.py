@@ -29,9 +29,10 @@ _TRUST = 10  # texts with misspellings that count as much as this assumption
 _CONTEXT = 60  # characters on each side of a term
 _BLANK = np.array([chr(c).isspace() for c in range(0x3002)])  # the last one is no blank, nor is any later code point
 _SIGN = " "  # stands for any character that is no letter
-_QUOTES = "\"“”„«»‘’"
-# Verbs and nouns that announce somebody else's words.
-_REPORTING = re.compile(r"\b(said|says|called|calls|quote[sd]?|word|term|sagte|nannte|Wort|dijo|llamó|palabra|dit|appelé|mot)\b")
+# Quotation marks; one between two letters is an apostrophe.
+_QUOTE = re.compile(r"(?<!\w)[\"“”„«»‘’]|[\"“”„«»‘’](?!\w)")
+# Words that name what follows within two further words. Those of saying report speech only with quotation marks.
+_NAMING = re.compile(r"\b(called|calls|quote[sd]?|word|term|nannte|Wort|llamó|palabra|appelé|mot)(?:[^\w.,!?;]+\w+){0,2}[^\w.,!?;]+$")
 
 
 @dataclass(frozen=True)
@@ -156,10 +157,21 @@ def hits(texts: list[str], *automata: Automaton) -> tuple[np.ndarray, ...]:
 
 
 def quoted(text: str, begin: int, end: int) -> bool:
-    """Whether the window around a term shows it as somebody else's word."""
-    before, after = text[max(0, begin - _CONTEXT): begin], text[end: end + _CONTEXT]
-    marked = any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
-    return marked or _REPORTING.search(before) is not None
+    """Whether the window around a term shows it as somebody else's word.
+
+    It does if the nearest mark before the term opens a quotation and the nearest one after it
+    closes one, or if a word like "called" names the term.
+    """
+    first, last = max(0, begin - _CONTEXT), min(len(text), end + _CONTEXT)
+    before = [m.start() for m in _QUOTE.finditer(text, first, begin)]
+    after = _QUOTE.search(text, end, last)
+    if before and after:
+        opening, closing = before[-1], after.start()
+        closed = text[opening - 1: opening].strip() != "" and text[opening + 1: opening + 2].isspace()
+        opened = text[closing - 1].isspace() and text[closing + 1: closing + 2].strip() != ""
+        if not closed and not opened:
+            return True
+    return _NAMING.search(text[first:begin]) is not None
 
 
 def _sums(texts: list[str], automata: tuple[Automaton, ...], weights: np.ndarray, ordinary: frozenset[str]) -> np.ndarray:
