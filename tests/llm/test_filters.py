@@ -183,3 +183,11 @@ def test_url_rules_equal_a_plain_search(spark, n_more):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit(1))
     got = {r["page_id"]: tuple(r)[1:] for r in url_rules.judge(pages, rules).collect()}
     assert got == {i: _fitting(u, rules) for i, u in enumerate(urls)}
+
+
+def test_rules_without_a_path_hold_for_the_whole_host(spark):
+    urls = ["http://bad.com", "http://www.BAD.com/x?y", "http://bad.com/good/1", "http://notbad.com/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [("block", "bad.com", ""), ("allow", "bad.com", "/good/")]
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.judge(pages, rules).collect()}
+    assert got == {0: ("bad.com", "block"), 1: ("bad.com", "block"), 2: ("bad.com/good/", "allow"), 3: (None, "allow"), 4: (None, "allow")}

@@ -68,8 +68,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents to show how often, and where in the mixture."""
-    return mixing.mixed(read_table(spark, data_dir, "documents")).select("doc_id", "source", "mix_pass", "mix_place")
+    """Which documents to show how often, and where in the mixture; sources are weighed by tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    tokens = packing.token_count(spark, tokenizer_file())("text")
+    return mixing.mixed(docs, tokens=tokens).select("doc_id", "source", "mix_pass", "mix_place")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollgate.session import cut_lineage
+
 MAX_BLOCKS = 4_096  # of one source; a budget is met to within one block
 _BLOCK_TOKENS = 20_000
 
@@ -61,12 +63,15 @@ def mixed(docs: DataFrame, repetition: float = 2.0, entropy: float | None = None
     The power is the least that keeps ``repetition``, or the one that reaches ``entropy`` (a
     share of the maximum) if given. Without a ``budget`` of tokens, the mixture is as large as
     it takes to show every row at least once. Ordering by ``mix_place`` (0 to 1) mixes the
-    sources evenly. A null source is a source of its own. Rows that are equal count as one each.
+    sources evenly. ``tokens`` counts those of a row (default: words) and is evaluated once. A
+    null source is a source of its own. Rows that are equal count as one each.
     One row per source must fit the driver.
     """
     size = (word_count(F.col("text")) if tokens is None else tokens).cast("long")
     name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    sums = docs.groupBy(name.alias("mix_source")).agg(F.sum(F.greatest(size, F.lit(1))).alias("n")).orderBy("mix_source").collect()
+    place = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", "text")])
+    sizes = cut_lineage(docs.select(name.alias("mix_source"), place.alias("mix_hash"), F.greatest(size, F.lit(1)).alias("n")))
+    sums = sizes.groupBy("mix_source").agg(F.sum("n").alias("n")).orderBy("mix_source").collect()
     if not sums:
         return docs.select("*", F.lit(0).alias("mix_pass"), F.lit(0.0).alias("mix_place"))
     have = np.array([r["n"] for r in sums], float)
@@ -78,9 +83,10 @@ def mixed(docs: DataFrame, repetition: float = 2.0, entropy: float | None = None
     plan = docs.sparkSession.createDataFrame(
         [(r["mix_source"], float(p), int(p), int((p - int(p)) * r["n"]), int(b)) for r, p, b in zip(sums, passes, n_blocks, strict=True)],
         "mix_source string, mix_passes double, mix_whole int, mix_rest long, mix_blocks int")
-    place = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", "text")])
-    rows = docs.withColumns({"mix_source": name, "mix_hash": place}).join(F.broadcast(plan), "mix_source")
-    rows = rows.withColumn("mix_block", F.pmod("mix_hash", F.col("mix_blocks")).cast("long"))
+
+    def planned(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(plan), "mix_source").withColumn("mix_block", F.pmod("mix_hash", F.col("mix_blocks")).cast("long"))
+
 
     def rank(number: Column) -> Column:
         """Place of the block in the order of a pass: an odd factor permutes a power of two."""
@@ -88,13 +94,13 @@ def mixed(docs: DataFrame, repetition: float = 2.0, entropy: float | None = None
         return F.pmod(F.col("mix_block") * factor + F.pmod(F.xxhash64(number, F.lit(seed)), F.lit(1 << 20)), F.col("mix_blocks"))
 
     # How far the last pass goes: at most MAX_BLOCKS rows for each source.
-    per_block = rows.groupBy("mix_source", "mix_block", "mix_whole", "mix_rest", "mix_blocks").agg(F.sum(F.greatest(size, F.lit(1))).alias("n"))
+    per_block = planned(sizes).groupBy("mix_source", "mix_block", "mix_whole", "mix_rest", "mix_blocks").agg(F.sum("n").alias("n"))
     before = F.sum("n").over(Window.partitionBy("mix_source").orderBy("r").rowsBetween(Window.unboundedPreceding, -1))
     cut = (
         per_block.withColumn("r", rank(F.col("mix_whole"))).withColumn("before", F.coalesce(before, F.lit(0)))
         .where(F.col("before") < F.col("mix_rest")).groupBy("mix_source").agg((F.max("r") + 1).alias("mix_cut"))
     )
-    rows = rows.join(F.broadcast(cut), "mix_source", "left")
+    rows = planned(docs.withColumns({"mix_source": name, "mix_hash": place})).join(F.broadcast(cut), "mix_source", "left")
     more = F.when(rank(F.col("mix_whole")) < F.coalesce("mix_cut", F.lit(0)), 1).otherwise(0)
     times = F.col("mix_whole") + more
     rows = rows.where(times > 0).withColumn("mix_pass", F.explode(F.sequence(F.lit(0), times - 1)))

@@ -22,10 +22,11 @@ from tollgate.operators.identity import connected_components
 from tollgate.session import cut_lineage
 
 SHINGLE = 5
-N_HASHES, BAND = 64, 4  # a pair at 0.8 shares none of the 16 bands with probability 0.0002
+N_HASHES, BAND = 96, 4  # a pair at 0.8 shares none of the 24 bands with probability 0.000003
 N_BANDS = N_HASHES // BAND
-TOLERANCE = 1e-4  # a pair less likely than this to reach the threshold is dropped
+TOLERANCE = 1e-6  # a pair less likely than this to reach the threshold is dropped: 0.000008 of those at 0.8
 _BLOCK = 1024  # texts of a bucket compared in one task, twice that at most
+_BLOCK_SHINGLES = 2_000_000  # and about how many shingles they have together, again twice that at most
 _STEPS = range(16, N_HASHES + 1, 16)
 _U = np.uint64
 
@@ -103,7 +104,7 @@ def least_matches(threshold: float) -> dict[int, int]:
 
 
 def _sketch(docs: DataFrame, with_sets: bool) -> DataFrame:
-    """Per document ``row``, ``set_key`` and its bands, or its values and whole set."""
+    """Per document ``row``, ``set_key``, the size of its set and its bands, or its values and whole set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches, 1_000_000):
@@ -111,8 +112,8 @@ def _sketch(docs: DataFrame, with_sets: bool) -> DataFrame:
             full = np.flatnonzero(np.diff(starts))
             if not with_sets:
                 bare = batch.column("row").take(pa.array(np.flatnonzero(np.diff(starts) == 0)))
-                nothing = [pa.nulls(len(bare), kind) for kind in (pa.int64(), pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([bare, *nothing], names=["row", "set_key", "bands"])
+                nothing = [pa.nulls(len(bare), kind) for kind in (pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([bare, *nothing], names=["row", "set_key", "size", "bands"])
             if not len(full):
                 continue
             ends = np.append(starts[full], len(shingles))
@@ -126,10 +127,11 @@ def _sketch(docs: DataFrame, with_sets: bool) -> DataFrame:
             else:
                 bands = pa.ListArray.from_arrays(np.arange(0, len(full) * N_BANDS + 1, N_BANDS, dtype=np.int32),
                                                  pa.array(band_keys(values).ravel()))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(key), bands], names=["row", "set_key", "bands"])
+                yield pa.RecordBatch.from_arrays([rows, pa.array(key), pa.array(np.diff(ends)), bands],
+                                                 names=["row", "set_key", "size", "bands"])
 
     row = docs.schema["row"].dataType.simpleString()
-    kind = "set_key long, minima binary, shingles binary" if with_sets else f"row {row}, set_key long, bands array<long>"
+    kind = "set_key long, minima binary, shingles binary" if with_sets else f"row {row}, set_key long, size long, bands array<long>"
     return docs.select("row", "text").mapInArrow(sketch, kind)
 
 
@@ -240,23 +242,26 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Texts at least ``threshold`` similar are linked, and linked texts are of one class, also
     through others; ``class_id`` is the smallest ``row`` of the class. ``n_links`` counts the
     rows linked to this one, copies included. A text without a word (null, empty, blank) is
-    linked to nothing and is its own class.
+    linked to nothing and is its own class. About one pair in 90,000 at exactly 0.8 is missed,
+    fewer above. Shingles are compared by 32-bit hashes, so in a text of 20,000 words one in
+    twenty times two different shingles count as one.
     """
     docs = docs.select("row", "text")
     members = cut_lineage(_sketch(docs, with_sets=False))
-    sets = members.where("set_key is not null").groupBy("set_key").agg(F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
-    banded = sets.select("set_key", "copies", F.posexplode("bands").alias("band", "bucket"))
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sets = members.where("set_key is not null").groupBy("set_key").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    banded = sets.select("set_key", "copies", "size", F.posexplode("bands").alias("band", "bucket"))
+    # A large bucket is cut into blocks, and each pair of blocks is a group of its own.
+    n_blocks = F.ceil(F.greatest(F.count(F.lit(1)) / _BLOCK, F.sum("size") / _BLOCK_SHINGLES)).cast("int")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), n_blocks.alias("n_blocks")).where("n > 1").drop("n")
     places = cut_lineage(banded.join(shared, "bucket"))
     wanted = broadcast_if_small(cut_lineage(places.select("set_key").distinct()))
     contents = (
         _sketch(docs, with_sets=True).join(wanted, "set_key")
         .groupBy("set_key").agg(F.first("minima").alias("minima"), F.first("shingles").alias("shingles"))
     )
-    # A large bucket is cut into blocks, and each pair of blocks is a group of its own.
-    n_blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
-    blocks = places.withColumn("side", F.pmod(F.xxhash64("set_key"), n_blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    blocks = places.withColumn("side", F.pmod(F.xxhash64("set_key"), F.col("n_blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     blocks = blocks.withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
     found = cut_lineage(
         blocks.select("set_key", "copies", "band", "side", *_GROUP).join(contents, "set_key")

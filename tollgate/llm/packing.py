@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm import text_arrays as T
@@ -27,6 +27,7 @@ from tollgate.session import cut_lineage
 _CUTS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|"""
 _BLANKS = (r"\s+(?!\S)|\s+", r"\s+")
 _TWO_BLANKS = re.compile(r"\s\s")
+_MAX_RUNS = 4_096  # of one partition; keeps sequence numbers within 63 bits
 _loaded: dict[str, Callable[[str], list[int]]] = {}
 
 
@@ -76,6 +77,18 @@ def encode(texts: list[str], data: bytes) -> list[bytes]:
     return [np.array(_loaded[name](t), "<u4").tobytes() for t in texts]
 
 
+def token_count(spark: SparkSession, tokenizer_file: str) -> Callable[[str], Column]:
+    """A function of a column's name that gives the number of tokens in each text; none in a null one."""
+    with open(tokenizer_file, "rb") as f:
+        data_sent = spark.sparkContext.broadcast(f.read())
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(encode([t.as_py() or ""], data_sent.value)[0]) // 4 for t in texts], pa.int64())
+
+    return count
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 2) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of the pieces of each text.
 
@@ -172,19 +185,25 @@ def _packed(pieces: pa.Table, length: int) -> pa.Table:
     return packed.append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
 
 
-def pack(pieces: DataFrame, length: int = 1024, per_task: int = 100_000) -> DataFrame:
+def pack(pieces: DataFrame, length: int = 1024, per_task: int = 100_000, in_order: bool = False) -> DataFrame:
     """The pieces with ``sequence_id`` and ``offset`` (gapless from 0 in each sequence).
 
     Pieces are dealt at random to groups of about ``per_task`` that are packed apart, so a
-    group wastes one partly filled sequence at most; full pieces need no packing.
+    group wastes one partly filled sequence at most; full pieces need no packing. With
+    ``in_order`` a group is a run of up to ``per_task`` rows of one partition instead, so that
+    a sequence holds pieces that lay near each other.
     """
     pieces = cut_lineage(pieces)
     n_groups = max(1, round(pieces.where(F.col("length") < length).count() / per_task))
     columns = [f.name for f in pieces.schema]
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     part = F.pmod(F.xxhash64("doc_id", "ids_crc32", "piece"), F.lit(n_groups)).cast("long")
+    if in_order:
+        # The number holds the partition above its 33rd bit and the place in it below.
+        number = F.monotonically_increasing_id()
+        part = F.shiftright(number, 33) * _MAX_RUNS + F.floor(number.bitwiseAND((1 << 33) - 1) / per_task)
     short = (
-        pieces.where(F.col("length") < length).withColumn("part", part)
+        pieces.withColumn("part", part).where(F.col("length") < length)
         .groupBy("part").applyInArrow(lambda table: _packed(table, length), f"{types}, sequence_id long, offset long")
     )
     full = pieces.where(F.col("length") >= length).select(

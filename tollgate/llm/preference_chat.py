@@ -9,21 +9,28 @@ TURNS = "array<struct<role:string,text:string>>"
 
 
 def conversation(turns: DataFrame, key: str = "conv_id") -> DataFrame:
-    """``key`` and ``turns`` (role and text, by turn) of each conversation; one row per key."""
+    """``key`` and ``turns`` (role and text, by turn) of each conversation; one row per key.
+
+    Equal rows are one turn. Different rows with the same number follow each other, ordered by
+    role and text, and those without a number come first. Rows without a key belong to no
+    conversation and are left out.
+    """
     one = F.struct("turn", "role", "text")
-    return turns.groupBy(key).agg(F.sort_array(F.collect_list(one)).alias("t")).select(
+    return turns.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set(one)).alias("t")).select(
         key, F.transform("t", lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text"))).alias("turns"))
 
 
 def _segments(turns: Column, learned_role: str) -> Column:
     """Rendered text in pieces: what opens a turn, and its content with the end mark.
 
-    ``learn`` marks the contents a model is trained on.
+    ``learn`` marks the contents a model is trained on. Within a role or text, ``<|`` and ``|>``
+    are written with a blank between, so that neither can end its turn or begin another.
     """
     role = lambda x: F.coalesce(x["role"], F.lit(""))
-    opening = lambda x: F.struct(F.concat(F.lit("<|"), role(x), F.lit("|>\n")).alias("text"), F.lit(False).alias("learn"))
+    plain = lambda c: F.replace(F.replace(F.coalesce(c, F.lit("")), F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+    opening = lambda x: F.struct(F.concat(F.lit("<|"), plain(x["role"]), F.lit("|>\n")).alias("text"), F.lit(False).alias("learn"))
     content = lambda x: F.struct(
-        F.concat(F.coalesce(x["text"], F.lit("")), F.lit("<|end|>\n")).alias("text"), (role(x) == learned_role).alias("learn"))
+        F.concat(plain(x["text"]), F.lit("<|end|>\n")).alias("text"), (role(x) == learned_role).alias("learn"))
     return F.flatten(F.transform(turns, lambda x: F.array(opening(x), content(x))))
 
 

@@ -38,20 +38,20 @@ def publish(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> str:
     """Send (verdict, host, path) rules to the executors as a file; returns its name.
 
     The file holds the digests, the ends of the strings and the strings, in digest order.
-    Of rules with the same host and path, ``block`` wins. The caller's list must fit the
+    A rule without a path holds for the whole host. Of rules with the same host and path, ``block`` wins. The caller's list must fit the
     driver; a list of ten million rules takes about 0.5 GB.
     """
     verdicts: dict[str, bool] = {}
+    lengths = set()  # how long the paths are bounds the beginnings that a URL has to be tried with
     for verdict, host, path in rules:
+        lengths.add(len(path))
         verdicts[host + path] = verdicts.get(host + path, False) or verdict == "block"
     digest = lambda rule: xxhash.xxh64_intdigest(rule.encode())
     ordered = sorted(verdicts, key=lambda rule: (digest(rule), rule))
     strings = [rule.encode() + (b"-" if verdicts[rule] else b"+") for rule in ordered]
-    # How long the paths are bounds the beginnings that a URL has to be tried with.
-    lengths = sorted({len(rule) - rule.index("/") for rule in ordered})
     name = f"url-rules-{uuid.uuid4().hex}"
     with open(os.path.join(tempfile.mkdtemp(prefix="run-"), name), "wb") as f:
-        np.array([len(ordered), len(lengths), *lengths], "<u8").tofile(f)
+        np.array([len(ordered), len(lengths), *sorted(lengths)], "<u8").tofile(f)
         np.array([digest(rule) for rule in ordered], "<u8").tofile(f)
         np.cumsum([0, *map(len, strings)]).astype("<u8").tofile(f)
         f.write(b"".join(strings))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tollgate.session import cut_lineage
 
 _BLOCK = 8_192  # rows of a part, or queries sent to it, that meet in one task
+_PART_ROWS = 2_048  # rows of a part, as long as the sample can tell so many parts apart
 
 
 @dataclass(frozen=True)
@@ -168,21 +169,25 @@ def best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.n
     return out
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, n_parts: int = 32, coverage: float = 0.97,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, n_parts: int | None = None, coverage: float = 0.97,
             sample: int = 10_000) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k nearest rows of each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are its rows where ``is_query`` holds,
     and a row is never its own neighbour. The router is learned from ``sample`` rows at most,
-    every row is indexed. ``coverage`` is how much of a query's probability the parts searched
-    must hold; further parts are searched until they have k other rows. Vectors that are null, zero, of unusual length or not finite take no part.
+    every row is indexed. The number of parts grows with the table, from 32 up to one for each
+    20 rows of the sample, unless given. ``coverage`` is how much of a query's probability the
+    parts searched must hold; further parts are searched until they have k other rows. Vectors
+    that are null, zero, of unusual length or not finite take no part; without others the
+    result is empty. Ids must be unique.
     """
     sizes = vectors.where("embedding is not null").groupBy(F.size("embedding").alias("n")).count()
     usual = sizes.orderBy(F.desc("count"), "n").first()
     rows = _usable(vectors, usual["n"] if usual else 0)
     drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
-    x = np.array(drawn["v"].tolist(), np.float64).reshape(len(drawn), -1)
-    router = fit_router(x if x.size else np.zeros((0, 1)), n_parts)
+    if drawn.empty:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    router = fit_router(np.array(drawn["v"].tolist(), np.float64), n_parts or max(32, rows.count() // _PART_ROWS))
     schema = "vec_id long, v array<double>, asks boolean, parts array<int>, n_likely int"
     asking = rows.withColumn("asks", F.coalesce(is_query, F.lit(False)))
     placed = cut_lineage(asking.mapInArrow(_route(router, coverage), schema))
