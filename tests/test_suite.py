@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
+from tests.compare import duckdb_rows
 from tollgate.functions import checks as C
+from tollgate.jobs import quality
+from tollgate.jobs.reference_sql import read_sql
 from tollgate.operators.suite import QualityGateError, enforce, require_passed, run_suite, verdicts
 
 D = dt.date(2024, 3, 1)
@@ -69,3 +73,27 @@ def test_gate_names_every_failure_in_order(spark, frame):
         enforce(verdicts(report, ["a", "b"]))
     assert "a: nn, r" in str(e.value) and "b" not in [t for t, _ in e.value.failures]
     require_passed(report, "b")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_documented_rules_follow_the_configured_checks(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    report = quality.check_suite_contract_checks(spark, folder)
+    rows = {(r["table_name"], r["check_name"]): r for r in report.collect()}
+    assert len(rows) == 74
+    configured = quality.check_suite(spark, folder).collect()
+    assert all(rows[r["table_name"], r["check_name"]] == r for r in configured)
+    want = Counter()
+    for sql, name in (("repeated_keys", "unique_{1}"), ("orphan_references", "known_{1}"),
+                      ("copied_column_mismatches", "copied_{1}"), ("arithmetic_rule_counts", "{1}")):
+        for r in duckdb_rows(folder, read_sql(sql))[1]:
+            want[r[0], name.format(*r)] += 1 if sql == "repeated_keys" else r[3]
+    extra = {k: r for k, r in rows.items() if k not in {(r["table_name"], r["check_name"]) for r in configured}}
+    assert {k: r["violations"] for k, r in extra.items()} == {k: want[k] for k in extra} and set(want) <= set(extra)
+    for table in {t for t, _ in rows}:
+        own = sorted((r["position"], r["check_name"]) for (t, _), r in rows.items() if t == table)
+        assert [p for p, _ in own] == list(range(1, len(own) + 1))
+        added = [n for _, n in own if (table, n) in extra]
+        assert added == sorted(added) and [n for _, n in own][-len(added):] == added
+    with pytest.raises(QualityGateError, match="unique_vin"):
+        enforce(verdicts(report, [t for t, _ in rows]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgate.jobs.common import CHECK_DATE, HISTORY_FIRST_DATE, scratch_store, stored
 from tollgate.operators import approx as A
 from tollgate.plans import analytics as P
-from tollgate.plans import fleet
+from tollgate.plans import claim_orders, fleet
 
 # Warranty term, in whole years, used by the eligibility entry point.
 WARRANTY_TERM_YEARS = 3
@@ -87,6 +87,11 @@ def warranty_orders_without_claim(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def match_claims_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warranty claim with the workshop order behind it, and what was claimed beyond its cost."""
+    return claim_orders.match_claims_to_orders(stored(spark, data_dir, "warranty_claims"), stored(spark, data_dir, "service_orders"))
+
+
 def dealer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dealers whose copied city or region disagrees across rows and tables."""
     return P.dealer_attribute_conflicts(stored(spark, data_dir, "service_orders"), stored(spark, data_dir, "sales_orders"))

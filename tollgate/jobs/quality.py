@@ -63,6 +63,15 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def check_suite_contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six configured suites, each followed by its table's documented rules, as one report.
+
+    ``verdicts`` and ``enforce`` take the report as a whole, so that one gate covers both.
+    """
+    configured = {t.name: len(t.checks(CHECK_DATE if t.date_column else None)) for t in K.ALL_TABLES}
+    return check_suite(spark, data_dir).unionByName(I.rule_report(_tables(spark, data_dir), configured))
+
+
 def check_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the vehicle and service-order suites: passed, and failed checks in order."""
     report = _suite(spark, data_dir, K.VEHICLES).unionByName(_suite(spark, data_dir, K.SERVICE_ORDERS))

@@ -278,3 +278,41 @@ def enum_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         .select(F.lit(table).alias("table_name"), "column_name", "value", "rows", "accepted")
         for table, values in by_table.items()
     ])
+
+
+def _rule_names() -> list[tuple[str, str]]:
+    """Table and name of each documented rule as a check."""
+    arithmetic = (("service_orders", "order_total"), ("service_order_items", "item_total"), ("sales_orders", "final_price"))
+    return [
+        *[(table, f"unique_{column}") for table, column in UNIQUE_KEYS],
+        *[(child, f"known_{column}") for child, column, *_ in FOREIGN_KEYS],
+        *[(child, f"copied_{column}") for child, column, *_ in COPIED_COLUMNS],
+        *arithmetic,
+    ]
+
+
+def rule_report(tables: Mapping[str, DataFrame], positions: Mapping[str, int]) -> DataFrame:
+    """The documented rules as report rows of a check suite, one for each rule and table.
+
+    Counts repeated key values, references without a parent, copied values that differ and
+    totals that don't add up. Rules without violations have a row too. Those of a table are
+    numbered by name, from one more than its entry in ``positions``.
+    """
+    named = lambda prefix, column: F.concat(F.lit(prefix), F.col(column)).alias("check_name")
+    found = _union([
+        unique_key_violations(tables).select("table_name", named("unique_", "key_column"), F.lit(1).cast("bigint").alias("n")),
+        orphan_references(tables).select(F.col("child_table").alias("table_name"), named("known_", "child_column"), F.col("rows").alias("n")),
+        copied_column_mismatches(tables).select(
+            F.col("child_table").alias("table_name"), named("copied_", "child_column"), F.col("mismatches").alias("n")),
+        arithmetic_rule_violations(tables).select("table_name", F.col("rule_name").alias("check_name"), F.col("violations").alias("n")),
+    ]).groupBy("table_name", "check_name").agg(F.sum("n").alias("n"))
+    numbers = dict(positions)
+    rules = []
+    for table, name in sorted(_rule_names()):
+        numbers[table] += 1
+        rules.append((table, numbers[table], name))
+    spark = next(iter(tables.values())).sparkSession
+    violations = F.coalesce("n", F.lit(0))
+    return spark.createDataFrame(rules, "table_name string, position int, check_name string").join(
+        found, ["table_name", "check_name"], "left").select(
+        "table_name", "position", "check_name", violations.alias("violations"), (violations <= 0).alias("passed"))
