@@ -84,7 +84,8 @@ def token_count(spark: SparkSession, tokenizer_file: str) -> Callable[[str], Col
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(encode([t.as_py() or ""], data_sent.value)[0]) // 4 for t in texts], pa.int64())
+        parts = (texts.slice(i, 256).to_pylist() for i in range(0, len(texts), 256))
+        return pa.array([len(ids) // 4 for part in parts for ids in encode([t or "" for t in part], data_sent.value)], pa.int64())
 
     return count
 
