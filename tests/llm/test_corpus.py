@@ -59,6 +59,41 @@ def test_common_anchors_are_split_without_loss(spark):
     assert covered(max_suffixes=2) == covered()
 
 
+def _spots(text: bytes, part: bytes) -> list[int]:
+    return [k for k in range(len(text) - len(part) + 1) if text.startswith(part, k)]
+
+
+@pytest.mark.parametrize("max_suffixes", [100_000, 2])
+def test_each_repeat_comes_with_all_its_places(spark, max_suffixes):
+    texts = [(t or "").encode() for t in _passages()]
+    docs = spark.createDataFrame(list(enumerate(_passages())), "row long, text string")
+    groups = defaultdict(set)
+    for r in repeated_passages.repeats(docs, max_suffixes=max_suffixes).collect():
+        groups[r["repeat"]].add((r["row"], r["begin"], r["end"]))
+    parts = []
+    for places in groups.values():
+        row, begin, end = min(places)
+        parts.append(texts[row][begin:end])
+        assert len(places) > 1 and end - begin >= 200
+        assert places == {(i, k, k + end - begin) for i, t in enumerate(texts) for k in _spots(t, parts[-1])}
+    assert len(parts) == len(set(parts)) > 20
+
+
+def test_maximal_repeats_equal_all_pairs():
+    r = random.Random(3)
+    for size in (0, 1, 2, 30, 60):
+        pairs = sorted(((bytes(r.choices(b"ab", k=r.randrange(9))), bytes(r.choices(b"ab", k=r.randrange(1, 9)))) for _ in range(size)), key=lambda p: p[1])
+        want = {}
+        for i, (left, right) in enumerate(pairs):
+            for other_left, other_right in pairs[i + 1:]:
+                a, b = os.path.commonprefix([left, other_left]), os.path.commonprefix([right, other_right])
+                if len(a) + len(b) >= 4:
+                    want[a, b] = [k for k, (x, y) in enumerate(pairs) if x.startswith(a) and y.startswith(b)]
+        lefts, rights = [p[0] for p in pairs], [p[1] for p in pairs]
+        found = [((lefts[g[0]][:a], rights[g[0]][:b]), sorted(g)) for a, b, g in repeated_passages.maximal_repeats(lefts, rights, 4)]
+        assert len(found) == len(want) and dict(found) == want
+
+
 def test_prefix_intervals():
     # Suffixes of "banana" in order: a, ana, anana, banana, na, nana.
     assert sorted(repeated_passages.intervals([1, 3, 0, 0, 2])) == [(0, 0, 5), (1, 0, 2), (2, 4, 5), (3, 1, 2)]

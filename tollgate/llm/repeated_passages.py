@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -121,45 +123,49 @@ def intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((length, first))
 
 
-def maximal_repeats(lefts: list[bytes], rights: list[bytes], min_length: int) -> list[tuple[int, int, int]]:
-    """(suffix, bytes before, bytes after its anchor) of all occurrences of repeats.
+def maximal_repeats(lefts: list[bytes], rights: list[bytes], min_length: int) -> Iterator[tuple[int, int, list[int]]]:
+    """(bytes before, bytes after the anchor, suffixes) of each maximal repeat, all occurrences included.
 
     ``rights`` are suffixes from their anchors on, in sorted order; ``lefts`` the bytes before
-    them, backwards. An interval's suffixes share what follows; those that also share enough
-    of what precedes, but differ beyond it, are the occurrences of a maximal repeat.
+    them, backwards. An interval's suffixes share what follows; sorted by what precedes, they
+    fall into intervals once more. Such a group is a repeat that no common byte extends to the
+    left, and unless all of it lies in one deeper interval, none to the right either.
     """
-    found = []
-    for after, first, last in intervals([_common(a, b) for a, b in zip(rights, rights[1:])]):
+    below = [-1] * len(rights)  # the last interval seen around each suffix
+    for number, (after, first, last) in enumerate(intervals([_common(a, b) for a, b in zip(rights, rights[1:])])):
         need = max(min_length - after, 0)
         group = sorted((k for k in range(first, last + 1) if len(lefts[k]) >= need), key=lefts.__getitem__)
-        before = [_common(lefts[a], lefts[b]) for a, b in zip(group, group[1:])]
-        for k, a, b in zip(group, [-1, *before], [*before, -1]):
-            if max(a, b) >= need:
-                found.append((k, max(a, b), after))
-    return found
+        for before, a, b in intervals([_common(lefts[a], lefts[b]) for a, b in zip(group, group[1:])]):
+            if before >= need and (below[group[a]] < 0 or any(below[k] != below[group[a]] for k in group[a: b + 1])):
+                yield before, after, group[a: b + 1]
+        below[first: last + 1] = [number] * (last + 1 - first)
 
 
-def _scan(min_length: int):
-    """Go through sorted suffixes anchor by anchor."""
+def _scan(min_length: int, nested: bool):
+    """Go through sorted suffixes anchor by anchor; a stretch with copies counts as two suffixes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, stretches, lefts, rights = None, [], [], []
-        out: list[tuple[int, int, int, int]] = []
-        for batch in batches:
-            for a, s, left, right in zip(*(batch.column(c).to_pylist() for c in ("anchor", "stretch", "left", "right")), strict=True):
-                if a != anchor:
-                    out += [(anchor, stretches[k], b, e) for k, b, e in maximal_repeats(lefts, rights, min_length)]
-                    anchor, stretches, lefts, rights = a, [], [], []
-                stretches.append(s)
-                lefts.append(left)
-                rights.append(right)
-            yield _as_batch(out)
-            out = []
-        yield _as_batch([(anchor, stretches[k], b, e) for k, b, e in maximal_repeats(lefts, rights, min_length)])
+        columns = ("anchor", "stretch", "copied", "left", "right")
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in columns), strict=True))
+        out: list[tuple[int, ...]] = []
+        for anchor, own in groupby(rows, itemgetter(0)):
+            # The second of two copies has no stretch, as its place is told by the first.
+            own = [(s, left, right) for _, stretch, copied, left, right in own for s in ((stretch, None) if copied else (stretch,))]
+            stretches, lefts, rights = zip(*own, strict=True)
+            reach = [-1] * len(own)  # longer repeats come first
+            for number, (before, after, group) in enumerate(maximal_repeats(lefts, rights, min_length)):
+                for k in group:
+                    if stretches[k] is not None and (nested or before > reach[k]):
+                        reach[k] = before
+                        out.append((anchor, stretches[k], number, before, after))
+                if len(out) > 100_000:
+                    yield _as_batch(out)
+                    out = []
+        yield _as_batch(out)
 
     def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = np.array(rows, np.int64).reshape(-1, 4).T
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "stretch", "before", "after"])
+        columns = np.array(rows, np.int64).reshape(-1, 5).T
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "stretch", "number", "before", "after"])
 
     return scan
 
@@ -167,31 +173,34 @@ def _scan(min_length: int):
 def _suffixes(docs: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
     """The bytes around one occurrence of each stretch of ``places``."""
     first, last, at = (c.alias(n) for c, n in zip(_placed(F.col("place")), ("first", "last", "at"), strict=True))
-    per_row = places.groupBy("row").agg(F.collect_list(F.struct("anchor", "stretch", first, last, at)).alias("places"))
+    per_row = places.groupBy("row").agg(F.collect_list(F.struct("anchor", "stretch", "copied", first, last, at)).alias("places"))
     rows = cut_lineage(per_row)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches, 1_000_000):
-            out: dict[str, list] = {c: [] for c in ("anchor", "stretch", "left", "right")}
+            out: dict[str, list] = {c: [] for c in ("anchor", "stretch", "copied", "left", "right")}
             for text, own in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places").to_pylist(), strict=True):
                 for p in own:
-                    for c in ("anchor", "stretch"):
+                    for c in ("anchor", "stretch", "copied"):
                         out[c].append(p[c])
                     out["left"].append(text[p["first"]: p["at"]][::-1])
                     out["right"].append(text[p["at"]: p["last"] + min_length])
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                [("anchor", pa.int64()), ("stretch", pa.int64()), ("left", pa.binary()), ("right", pa.binary())]))
+                [("anchor", pa.int64()), ("stretch", pa.int64()), ("copied", pa.bool_()), ("left", pa.binary()), ("right", pa.binary())]))
 
     wanted = docs.join(broadcast_if_small(rows.select("row")), "row", "left_semi").dropDuplicates(["row"])
     return wanted.join(rows, "row").select("text", "places").mapInArrow(
-        cut, "anchor long, stretch long, left binary, right binary")
+        cut, "anchor long, stretch long, copied boolean, left binary, right binary")
 
 
-def occurrences(docs: DataFrame, min_length: int = 200, max_suffixes: int = MAX_SUFFIXES) -> DataFrame:
-    """``row``, ``begin`` and ``end`` (bytes) of what occurs elsewhere too, at least ``min_length`` long.
+def repeats(docs: DataFrame, min_length: int = 200, max_suffixes: int = MAX_SUFFIXES, nested: bool = True) -> DataFrame:
+    """All repeats of at least ``min_length`` bytes: ``repeat``, an id, with ``row``, ``begin`` and ``end`` of each occurrence.
 
-    ``docs`` has ``row``, a 64-bit id that only equal texts may share, and ``text``. The same
-    bytes may be reported several times, by overlapping spans.
+    ``docs`` has ``row``, a 64-bit id that only equal texts may share, and ``text``. A repeat is
+    maximal within its stretch: no byte that all its occurrences share could be added. One that
+    is longer than a stretch comes as several that overlap. Without ``nested``, places inside a
+    longer repeat around the same anchor are left out. Anchors with more than ``max_suffixes``
+    different surroundings give repeats of just ``min_length`` bytes that cover the same places.
     """
     docs = docs.select("row", "text")
     stretches = _stretches(docs, min_length)
@@ -203,51 +212,57 @@ def occurrences(docs: DataFrame, min_length: int = 200, max_suffixes: int = MAX_
     )
     found = cut_lineage(stretches.join(recurring, "anchor"))
     mixed = found.where("not alike")
-    # Of equal stretches one stands for all; being two, they are repeats from end to end.
+    # Of equal stretches one stands for all.
     kinds = cut_lineage(
         mixed.groupBy("anchor", "stretch")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "place")).alias("one")))
-    ones = kinds.select("anchor", "stretch", "one.*")
+        .agg((F.count(F.lit(1)) > 1).alias("copied"), F.min(F.struct("row", "place")).alias("one")))
+    ones = kinds.select("anchor", "stretch", "copied", "one.*")
     crowded = cut_lineage(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_suffixes))
     if crowded.isEmpty():
-        pieces = _sorted_repeats(_suffixes(docs, ones, min_length), min_length)
+        pieces = _sorted_repeats(_suffixes(docs, ones, min_length), min_length, nested)
     else:
-        pieces = _sorted_repeats(_suffixes(docs, ones.join(crowded, "anchor", "left_anti"), min_length), min_length)
+        pieces = _sorted_repeats(_suffixes(docs, ones.join(crowded, "anchor", "left_anti"), min_length), min_length, nested)
         pieces = pieces.unionByName(_windows(_suffixes(docs, ones.join(crowded, "anchor", "left_semi"), min_length), min_length))
-    nothing = F.lit(None).cast("long")
-    whole = kinds.where("copies > 1").select("anchor", "stretch", nothing.alias("before"), nothing.alias("after"))
-    parts = mixed.join(pieces.unionByName(whole), ["anchor", "stretch"])
+    parts = mixed.join(pieces, ["anchor", "stretch"])
     first, last, at = _placed(F.col("place"))
-    begin = F.coalesce(at - F.col("before"), first).alias("begin")
-    end = F.coalesce(at + F.col("after"), last + min_length).alias("end")
-    return parts.select("row", begin, end).unionByName(
-        found.where("alike").select("row", first.alias("begin"), (last + min_length).alias("end")))
+    repeat = F.xxhash64("anchor", "number").alias("repeat")
+    return parts.select(repeat, "row", (at - F.col("before")).alias("begin"), (at + F.col("after")).alias("end")).unionByName(
+        found.where("alike").select(F.col("stretch").alias("repeat"), "row", first.alias("begin"), (last + min_length).alias("end")))
+
+
+def occurrences(docs: DataFrame, min_length: int = 200, max_suffixes: int = MAX_SUFFIXES) -> DataFrame:
+    """``row``, ``begin`` and ``end`` (bytes) of what occurs elsewhere too, at least ``min_length`` long.
+
+    Spans may overlap; see ``repeats``.
+    """
+    return repeats(docs, min_length, max_suffixes, nested=False).select("row", "begin", "end")
 
 
-def _sorted_repeats(suffixes: DataFrame, min_length: int) -> DataFrame:
+def _sorted_repeats(suffixes: DataFrame, min_length: int, nested: bool) -> DataFrame:
     """Sort the suffixes of each anchor and scan them for repeats."""
     return (
         suffixes.repartition("anchor").sortWithinPartitions("anchor", "right")
-        .mapInArrow(_scan(min_length), "anchor long, stretch long, before long, after long")
+        .mapInArrow(_scan(min_length, nested), "anchor long, stretch long, number long, before long, after long")
     )
 
 
 def _windows(suffixes: DataFrame, min_length: int) -> DataFrame:
-    """The result of ``_scan`` where an anchor has more stretches than a task should hold.
+    """Repeated windows where an anchor has more stretches than a task should hold.
 
     Each window of a stretch is counted by two hashes of its bytes; partial counts meet, never
     the stretches themselves.
     """
     size = F.length("left") + F.length("right") - min_length
-    rows = suffixes.select("anchor", "stretch", "left", "right", F.explode(F.sequence(F.lit(0), size)).alias("k"))
+    rows = suffixes.select("anchor", "stretch", "copied", "left", "right", F.explode(F.sequence(F.lit(0), size)).alias("k"))
     before = F.length("left") - F.col("k")  # bytes of the window before the anchor
     # ``left`` runs backwards, so the part next to the anchor is its beginning.
     near, far = F.substring("left", F.lit(1), before), F.substring("right", F.lit(1), min_length - before)
-    rows = rows.select("anchor", "stretch", before.cast("long").alias("before"),
+    rows = rows.select("anchor", "stretch", "copied", before.cast("long").alias("before"),
                        F.xxhash64(near, far).alias("x"), F.xxhash64(F.lit(1), near, far).alias("y"))
     keys = ["before", "x", "y"]
-    twice = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
-    return rows.join(twice, keys).select("anchor", "stretch", "before", (min_length - F.col("before")).alias("after"))
+    twice = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("copied").alias("c")).where("n > 1 or c").select(*keys)
+    return rows.join(twice, keys).select(
+        "anchor", "stretch", F.col("x").alias("number"), "before", (min_length - F.col("before")).alias("after"))
 
 
 def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min_length: int = 200,
