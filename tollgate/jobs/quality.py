@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate import contracts as K
 from tollgate.functions import checks as C
 from tollgate.jobs.common import CHECK_DATE, HISTORY_FIRST_DATE, scratch_store, seeded_store, stored
-from tollgate.operators import cleaning
+from tollgate.operators import cleaning, pseudonyms
 from tollgate.operators import integrity as I
 from tollgate.operators import timeliness as Tm
 from tollgate.operators import versions as V
+from tollgate.operators.sinks import TableStore
 from tollgate.operators.suite import run_suite, verdicts
+from tollgate.plans import fleet, star
 
 
 def _tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
@@ -154,14 +158,37 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tm.volume_anomalies(_tables(spark, data_dir), HISTORY_FIRST_DATE, CHECK_DATE)
 
 
+def _write_clean(spark: SparkSession, data_dir: str, store: TableStore) -> dict[str, DataFrame]:
+    """Write a clean version of all six tables to ``store`` and read them back."""
+    out = {}
+    for spec in K.ALL_TABLES:
+        rows, name = cleaning.clean(stored(spark, data_dir, spec.name), spec), f"{spec.name}_clean"
+        store.write(rows, name, "TRUNCATE", [spec.date_column] if spec.date_column else None)
+        out[spec.name] = store.read(name).select(*rows.columns) if store.exists(name) else rows
+    return out
+
+
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a clean version of all six tables and return that of the service orders."""
-    store = scratch_store(spark, "clean")
-    for spec in K.ALL_TABLES:
-        rows = cleaning.clean(stored(spark, data_dir, spec.name), spec)
-        store.write(rows, f"{spec.name}_clean", "TRUNCATE", [spec.date_column] if spec.date_column else None)
-    orders = K.SERVICE_ORDERS
-    return store.read(f"{orders.name}_clean").select(*orders.column_names, cleaning.FAILED_CHECKS)
+    return _write_clean(spark, data_dir, scratch_store(spark, "clean"))["service_orders"]
+
+
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build facts and dimensions for reports from the clean tables; returns the service lines."""
+    store = scratch_store(spark, "star")
+    dealers = fleet.dealers(*[stored(spark, data_dir, n) for n in ("vehicles", "service_orders", "sales_orders", "warranty_claims")])
+    return star.build(store, _write_clean(spark, data_dir, store), dealers)["fact_service_lines"]
+
+
+def pseudonymise_tables(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Write copies of all six tables for use outside the company; returns that of the warranty claims.
+
+    Without a ``key`` each run takes a new one that nobody keeps.
+    """
+    store = scratch_store(spark, "shared")
+    for name, rows in pseudonyms.pseudonymise(_tables(spark, data_dir), key or secrets.token_hex(32)).items():
+        store.seed(name, rows)
+    return store.read("warranty_claims")
 
 
 def quarantine_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
