@@ -53,6 +53,26 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+# Up to so many rows in all tables, it does no harm if one task gets all keys of a table.
+MAX_MERGED_ROWS = 5_000_000
+
+
+def _parts(tables: Mapping[str, DataFrame]) -> int:
+    """Over how many partitions keys are dealt out: all that the session sets, or 0 to leave it to Spark.
+
+    Ids compress so well that Spark, which merges partitions by their compressed size, would
+    leave many millions of them to one task.
+    """
+    rows = _union([t.select(F.lit(1).alias("n")) for t in tables.values()])
+    large = rows.limit(MAX_MERGED_ROWS + 1).count() > MAX_MERGED_ROWS
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if large else 0
+
+
+def _dealt(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Rows dealt out by ``key``; Spark merges neither these partitions nor those joined with them."""
+    return df.repartition(parts, key) if parts else df
+
+
 def unique_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table_name, key_column, key_value) found on two or more rows.
 
@@ -80,14 +100,14 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     not orphans. Child values are counted first (partial aggregation), so the anti join
     moves one row per distinct value.
     """
-    parts = []
+    parts, n_parts = [], _parts(tables)
     for child, col, parent, pcol, exempt in FOREIGN_KEYS:
         refs = tables[child].where(F.col(col).isNotNull())
         if exempt:
             refs = refs.where(~F.col(col).isin(*exempt))
         counted = refs.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        keys = tables[parent].select(F.col(pcol).alias("value")).where(F.col("value").isNotNull()).distinct()
-        orphans = counted.join(keys, "value", "left_anti")
+        keys = tables[parent].select(F.col(pcol).alias("value")).where(F.col("value").isNotNull())
+        orphans = counted.join(_dealt(keys, "value", n_parts), "value", "left_anti")
         parts.append(
             orphans.select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), "value", "rows")
         )
