@@ -68,7 +68,7 @@ def fit(texts: DataFrame, script_share: float = 0.01, smoothing: float = 0.5) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in T.slices(batches):
+        for batch in T.slices(batches, 250_000):
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
             points, starts = T.code_points(T.texts_of(batch))
             letters = T.lower_letters(points)
@@ -210,7 +210,7 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0, keep: tuple[s
     spans = pa.list_(pa.struct([("lang", pa.string()), ("begin", pa.int32()), ("end", pa.int32())]))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.slices(batches):
+        for batch in T.slices(batches, 250_000):
             texts = T.texts_of(batch)
             found = _label(texts, model, penalty)
             fits = [pa.array(_likeness(texts, [x[0] for x in found], model))] if likeness else []

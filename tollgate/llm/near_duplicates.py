@@ -107,7 +107,7 @@ def _sketch(docs: DataFrame, with_sets: bool) -> DataFrame:
     """Per document ``row``, ``set_key``, the size of its set and its bands, or its values and whole set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.slices(batches, 1_000_000):
+        for batch in T.slices(batches, 250_000):
             shingles, starts = shingle_sets(T.texts_of(batch))
             full = np.flatnonzero(np.diff(starts))
             if not with_sets:

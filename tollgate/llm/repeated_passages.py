@@ -60,7 +60,7 @@ def anchors(texts: list[bytes], min_length: int) -> tuple[np.ndarray, ...]:
     if sizes.max(initial=0) < min_length:
         return (np.zeros(0, np.int64),) * 6
     n = len(data)
-    power, inverse = (p[: n + 1] for p in _powers(1 << max(21, n.bit_length())))
+    power, inverse = (p[: n + 1] for p in _powers(1 << max(19, n.bit_length())))
     total = np.zeros(n + 1, _U)
     np.cumsum(_byte_values()[data] * power[:n], out=total[1:])
     spot = _mix((total[ANCHOR:] - total[:-ANCHOR]) * inverse[: n + 1 - ANCHOR])
@@ -85,7 +85,7 @@ def anchors(texts: list[bytes], min_length: int) -> tuple[np.ndarray, ...]:
 
 def _stretches(docs: DataFrame, min_length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.slices(batches, 1_000_000):
+        for batch in T.slices(batches, 250_000):
             text, *found = anchors([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()], min_length)
             anchor, stretch, first, last, at = found
             place = (first << 32) | ((at - first) << 16) | (last - first)
@@ -177,7 +177,7 @@ def _suffixes(docs: DataFrame, places: DataFrame, min_length: int) -> DataFrame:
     rows = cut_lineage(per_row)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.slices(batches, 1_000_000):
+        for batch in T.slices(batches, 250_000):
             out: dict[str, list] = {c: [] for c in ("anchor", "stretch", "copied", "left", "right")}
             for text, own in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places").to_pylist(), strict=True):
                 for p in own:
@@ -285,7 +285,7 @@ def without_repeats(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), min_le
     rows = rows.join(spans, "row", "left").drop("row")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in T.slices(batches, 2_000_000, "t"):
+        for batch in T.slices(batches, 500_000, "t"):
             kept, sizes = [], []
             for text, own in zip(batch.column("t").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 text, rest, at, n_spans = text or b"", [], 0, 0
