@@ -28,3 +28,14 @@ def test_orphans(spark, tables):
     assert found.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
     want = {(c, col, str(v), 1) for c, col, parent, *_ in I.FOREIGN_KEYS if parent != "service_orders" for v in range(30, 40)}
     assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_repeated_keys(spark, tables):
+    found = I.unique_key_violations(tables)
+    assert found.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, found.collect())) == sorted((t, c, "0", 2) for t, c in I.UNIQUE_KEYS)
+
+
+def test_copied_columns(tables):
+    found = {tuple(r) for r in I.copied_column_mismatches(tables).collect()}
+    assert found == {(c, col, 41 if parent == "service_orders" else 31, 0) for c, col, parent, *_ in I.COPIED_COLUMNS}

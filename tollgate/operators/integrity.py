@@ -1,9 +1,7 @@
 """Integrity checks the table descriptions document but the configured suites do not run.
 
 Each check is an aggregate, a semi/anti join or a distinct-pair join; none gathers a
-group into one task. Hot keys (a fleet vehicle, a busy dealer) are collapsed by
-map-side partial aggregation before any shuffle, and AQE splits skewed join
-partitions at run time.
+group into one task. Keys of large tables are spread over all shuffle partitions.
 """
 
 from __future__ import annotations
@@ -78,12 +76,12 @@ def unique_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     NULL is not a key; values compare exactly (case, blanks and length count).
     """
-    parts = []
+    parts, n_parts = [], _parts(tables)
     for table, col in UNIQUE_KEYS:
+        keys = tables[table].where(F.col(col).isNotNull()).select(F.col(col).alias("key_value"))
         counts = (
-            tables[table]
-            .where(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("key_value"))
+            _dealt(keys, "key_value", n_parts)
+            .groupBy("key_value")
             .agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("rows") > 1)
         )
@@ -129,7 +127,7 @@ def copied_column_mismatches(tables: Mapping[str, DataFrame]) -> DataFrame:
     groups: dict[tuple[str, str, str], list[tuple[str, str]]] = {}
     for child, col, parent, pcol, key in COPIED_COLUMNS:
         groups.setdefault((child, parent, key), []).append((col, pcol))
-    parts = []
+    parts, n_parts = [], _parts(tables)
     for (child, parent, key), columns in groups.items():
         types = tables[child].schema
         known, agree = [], []
@@ -141,10 +139,11 @@ def copied_column_mismatches(tables: Mapping[str, DataFrame]) -> DataFrame:
             copy = F.col(f"copy{i}")
             agree.append(F.when(copy.isNull(), F.col(f"null{i}")).otherwise(F.array_contains(f"values{i}", copy)))
         present = F.col(key).isNotNull()
-        parents = tables[parent].where(present).groupBy(F.col(key).alias("key")).agg(*known)
+        parents = _dealt(tables[parent].where(present), key, n_parts).groupBy(F.col(key).alias("key")).agg(*known)
         copies = [F.col(col).alias(f"copy{i}") for i, (col, _) in enumerate(columns)]
         counted = tables[child].where(present).groupBy(F.col(key).alias("key"), *copies).agg(F.count(F.lit(1)).alias("n"))
         total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        parents = parents.hint("merge") if n_parts else parents  # its size on disk says little of what a broadcast takes
         sums = counted.join(parents, "key").agg(
             total("n").alias("compared"), *[total(F.when(~a, F.col("n"))).alias(f"off{i}") for i, a in enumerate(agree)]
         )
